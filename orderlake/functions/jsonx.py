@@ -69,3 +69,16 @@ def json_number(v: Column, dtype: str = "decimal(18,6)") -> Column:
 def number_variant(value: Column) -> Column:
     """A decimal column as a JSON-number variant (null stays SQL null)."""
     return F.when(value.isNotNull(), F.parse_json(value.cast("string")))
+
+
+def computed_once(df, **columns: Column):
+    """Add columns that are evaluated exactly once per row.
+
+    Catalyst substitutes a projected expression into every consumer (later
+    projections and filters pushed below the projection), so an expensive
+    expression such as a JSON parse would run once per use. Producing the
+    values through a generator turns them into real attributes that
+    downstream operators read instead of recomputing.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

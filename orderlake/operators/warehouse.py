@@ -175,9 +175,10 @@ def accepted_orders(silver_validation: DataFrame, silver_correction: DataFrame)
 
 
 def _parse_accepted(accepted: DataFrame) -> DataFrame:
-    obj = jsonx.strict_object(F.col("order_json"))
-    return accepted.withColumn("_order", obj).withColumn(
-        "_righe", F.try_variant_get(F.col("_order"), "$.righe", "array<variant>"))
+    parsed = jsonx.computed_once(accepted, _order=jsonx.strict_object(F.col("order_json")),
+                                 _report=jsonx.strict_object(F.col("validation_json")))
+    return jsonx.computed_once(
+        parsed, _righe=F.try_variant_get(F.col("_order"), "$.righe", "array<variant>"))
 
 
 def fact_rejects(accepted: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def fact_from_documents(accepted: DataFrame, customers_unique: DataFrame,
                         products_unique: DataFrame, run_ts: str = config.DEFAULT_RUN_TS) -> DataFrame:
     """One fact row per line of each readable accepted order, with defaults and lineage tags."""
     parsed = _parse_accepted(accepted).where(F.col("_righe").isNotNull())
-    report = jsonx.strict_object(F.col("validation_json"))
+    report = F.col("_report")
     o = F.col("_order")
     orders = parsed.select(
         "document_id", "file_name", "_righe",

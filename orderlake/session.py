@@ -19,11 +19,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "orderlake") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "orderlake",
+                  driver_memory: str = "16g") -> SparkSession:
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
