@@ -19,7 +19,7 @@ pass over the lines and one shuffle by document, whatever the number of rules.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from orderlake.functions import jsonx
 from orderlake.functions.dates import iso_date
 from orderlake.functions.text import is_blank, strip_ws
 from orderlake.operators.matching import answer_lines, resolve_customers
+from orderlake.session import cut_lineage
 
 NUMERIC_FIELDS = ["quantita", "prezzo_unitario", "importo"]
 LINE_COLUMNS = ["document_id", "line_number", "descrizione_raw", "codice", "descrizione",
@@ -246,36 +247,73 @@ def check_vat(ofacts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-@dataclass
 class Validation:
-    """Lazy results of validating one order state."""
-    orders: DataFrame
-    lines: DataFrame
-    facts: DataFrame
-    order_facts: DataFrame
-    customers: DataFrame
-    line_reports: DataFrame
-    order_reports: DataFrame
+    """Lazy results of validating one order state.
+
+    Line facts, order facts and order reports are each read by several
+    consumers (reports, checks, the repair loop), so they are written once to
+    the shared checkpoint folder when first needed; everything else stays a
+    lazy plan over them.
+    """
+
+    def __init__(self, orders: DataFrame, lines: DataFrame, customers_unique: DataFrame,
+                 products_unique: DataFrame, min_similarity: float = config.CUSTOMER_SIMILARITY,
+                 materialize: bool = True):
+        self.orders = orders
+        self.lines = lines
+        self.customers_unique = customers_unique
+        self.products_unique = products_unique
+        self.min_similarity = min_similarity
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(df, name) if self.materialize else df
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self._keep(line_facts(self.lines, self.products_unique), "line-facts")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return resolve_customers(self.orders.select("document_id", "cliente_raw"), self.customers_unique,
+                                 self.min_similarity)
+
+    @cached_property
+    def order_facts(self) -> DataFrame:
+        return self._keep(order_facts(self.orders, self.customers, self.customers_unique), "order-facts")
+
+    @cached_property
+    def line_reports(self) -> DataFrame:
+        return self.facts.select(
+            "document_id", "line_number", F.col("_status").alias("status"),
+            F.col("codice").alias("product_code"),
+            F.when(F.col("_known"), F.col("_code_t")).alias("matched_product_code"),
+            F.when(F.col("_known"), F.col("_cat_desc")).alias("matched_product_description"),
+            F.col("_list_price").alias("price_expected"),
+            F.col("_prezzo_unitario_num").cast("decimal(14,4)").alias("price_received"),
+            F.col("_codes").alias("issues"),
+        )
+
+    @cached_property
+    def order_reports(self) -> DataFrame:
+        return self._keep(_order_reports(self.order_facts, self.facts), "order-reports")
+
+    def restrict(self, ids: DataFrame) -> "Validation":
+        """The same validation limited to the documents in ``ids``."""
+        out = Validation(self.orders.join(ids, "document_id", "left_semi"),
+                         self.lines.join(ids, "document_id", "left_semi"),
+                         self.customers_unique, self.products_unique, self.min_similarity,
+                         self.materialize)
+        for name in ("facts", "customers", "order_facts", "order_reports"):
+            out.__dict__[name] = getattr(self, name).join(ids, "document_id", "left_semi")
+        return out
 
 
 def validate(orders: DataFrame, lines: DataFrame, customers_unique: DataFrame,
-             products_unique: DataFrame, min_similarity: float = config.CUSTOMER_SIMILARITY) -> Validation:
-    """Run every rule on the order state and build line and order reports."""
-    facts = line_facts(lines, products_unique)
-    customers = resolve_customers(orders.select("document_id", "cliente_raw"), customers_unique,
-                                  min_similarity)
-    ofacts = order_facts(orders, customers, customers_unique)
-    line_reports = facts.select(
-        "document_id", "line_number", F.col("_status").alias("status"),
-        F.col("codice").alias("product_code"),
-        F.when(F.col("_known"), F.col("_code_t")).alias("matched_product_code"),
-        F.when(F.col("_known"), F.col("_cat_desc")).alias("matched_product_description"),
-        F.col("_list_price").alias("price_expected"),
-        F.col("_prezzo_unitario_num").cast("decimal(14,4)").alias("price_received"),
-        F.col("_codes").alias("issues"),
-    )
-    order_reports = _order_reports(ofacts, facts)
-    return Validation(orders, lines, facts, ofacts, customers, line_reports, order_reports)
+             products_unique: DataFrame, min_similarity: float = config.CUSTOMER_SIMILARITY,
+             materialize: bool = True) -> Validation:
+    """Validate an order state; results are computed when first read."""
+    return Validation(orders, lines, customers_unique, products_unique, min_similarity, materialize)
 
 
 def _labels(issues: Column, severity: str, prefix: Column | None) -> Column:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import costs, matching, responses, validation
+from orderlake import config
+from orderlake.operators import costs, matching, outcomes, repair, responses, validation
 from orderlake.plans.gold import customers_unique, products_unique
+from orderlake.session import cut_lineage
 from orderlake.sources.tables import read_table
 
 
@@ -15,7 +17,8 @@ def raw_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def routed(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.routed_latest(raw_answers(spark, folder))
+    """Latest answer per document, parsed and routed, written once for its many readers."""
+    return cut_lineage(responses.routed_latest(raw_answers(spark, folder)), "routed")
 
 
 def order_validation(spark: SparkSession, folder: str) -> validation.Validation:
@@ -119,3 +122,62 @@ def order_status(spark: SparkSession, folder: str) -> DataFrame:
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return order_validation(spark, folder).order_reports.select(*validation.REPORT_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- repair
+
+def order_repairs(spark: SparkSession, folder: str,
+                  max_attempts: int = config.MAX_REPAIR_ATTEMPTS) -> repair.RepairOutcome:
+    orders, lines = validation.order_state(routed(spark, folder))
+    return repair.validate_and_repair(orders, lines, customers_unique(spark, folder),
+                                      products_unique(spark, folder), max_attempts)
+
+
+def _first_round(spark: SparkSession, folder: str):
+    v = order_validation(spark, folder)
+    qty = repair.repair_quantities(v.orders, v.lines)
+    corr = repair.correctability(v, qty)
+    return v, qty, corr
+
+
+def repair_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    orders, lines = validation.order_state(routed(spark, folder))
+    return repair.repair_quantities(orders, lines)
+
+
+def correctability(spark: SparkSession, folder: str) -> DataFrame:
+    return _first_round(spark, folder)[2]
+
+
+def repair_lines(spark: SparkSession, folder: str) -> DataFrame:
+    v, qty, corr = _first_round(spark, folder)
+    return repair.repair_line_rows(repair.repair_lines(v, corr, qty))
+
+
+def repair_formats(spark: SparkSession, folder: str) -> DataFrame:
+    v, _, corr = _first_round(spark, folder)
+    return repair.repair_formats(v, corr).select("document_id", "data_ordine", "riferimento_cliente", "cliente")
+
+
+def correction_log(spark: SparkSession, folder: str) -> DataFrame:
+    return order_repairs(spark, folder).first_log
+
+
+def validate_and_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return order_repairs(spark, folder).summary
+
+
+def attempt_history(spark: SparkSession, folder: str) -> DataFrame:
+    return order_repairs(spark, folder).history
+
+
+def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.review_queue(routed(spark, folder), order_repairs(spark, folder))
+
+
+def silver_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.silver_tables(order_repairs(spark, folder))
+
+
+def auto_approval_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.auto_approval_rate(order_repairs(spark, folder).summary)

@@ -35,33 +35,43 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "order
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """Shared checkpoint folder named by the cluster (``spark.checkpoint.dir``), if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Shared folder for checkpoints and intermediate tables.
+
+    The cluster's ``spark.checkpoint.dir`` is used when set. Otherwise a
+    folder under the session's warehouse directory (the shared location of
+    managed tables) is registered as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder.
+    """A new, unique folder path under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-    Jobs that must materialise intermediate tables or side outputs without an
-    explicit destination write here, never to a machine-local folder.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+def output_root(spark: SparkSession) -> str:
+    """Default location for published tables and files when the caller names none."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/orderlake"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is set.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive the loss of executors; without a checkpoint
-    folder the plan is returned unchanged and lineage is recomputed on demand.
+    Iterative jobs (the repair loop) and operators read by many consumers
+    would otherwise carry an ever larger plan; the written table keeps plans
+    small and survives the loss of executors.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
