@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import config
-from orderlake.operators import costs, matching, outcomes, repair, responses, validation
+from orderlake.operators import costs, matching, outbox, outcomes, repair, responses, validation
 from orderlake.plans.gold import customers_unique, products_unique
 from orderlake.session import cut_lineage
 from orderlake.sources.tables import read_table
@@ -181,3 +181,24 @@ def silver_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def auto_approval_rate(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.auto_approval_rate(order_repairs(spark, folder).summary)
+
+
+# ---------------------------------------------------------------- pricing and messages
+
+def priced_lines(spark: SparkSession, folder: str) -> DataFrame:
+    r = routed(spark, folder)
+    lines = matching.answer_lines(r)
+    matched = matching.match_products(lines, products_unique(spark, folder))
+    return outbox.price_lines(matched, lines, r, products_unique(spark, folder))
+
+
+def price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return priced_lines(spark, folder)
+
+
+def info_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return outbox.info_outbox(routed(spark, folder))
+
+
+def quote_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return outbox.quote_outbox(routed(spark, folder), priced_lines(spark, folder))
