@@ -84,7 +84,8 @@ def read_service_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Read service CSV files back with ``schema`` (all fields read as text, then cast)."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
-           .option("multiLine", "true").option("enforceSchema", "true").schema(text_schema).csv(path))
+           .option("multiLine", "true").option("enforceSchema", "true")
+           .option("nullValue", "\u0000").option("emptyValue", "").schema(text_schema).csv(path))
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -16,9 +16,15 @@ from orderlake.sources.tables import STORED_ORDER
 
 
 def read_csv(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
-    """Header CSV with an explicit schema; empty unquoted fields read as null."""
+    """Header CSV with an explicit schema.
+
+    An empty unquoted field reads as null and a quoted empty field (``""``) as
+    an empty string: the null marker is a character that never occurs in text.
+    """
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
