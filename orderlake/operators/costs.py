@@ -67,3 +67,36 @@ def daily_costs(costs: DataFrame) -> DataFrame:
              F.sum("output_tokens").alias("output_tokens"),
              F.sum("cost_usd").cast(COST_TYPE).alias("cost_usd"))
     )
+
+
+# Reference SQL (DuckDB) over the raw ``agent_calls`` table, used to check the
+# operators above with the default rates.
+TOKEN_COSTS_SQL = """
+SELECT call_id, document_id, agente, tentativo, input_tokens, output_tokens,
+       input_tokens + output_tokens AS total_tokens,
+       CAST((CAST(input_tokens AS DECIMAL(38, 0)) * 0.44 + CAST(output_tokens AS DECIMAL(38, 0)) * 1.76)
+            * 0.000001 AS DECIMAL(20, 8)) AS cost_usd
+FROM (SELECT DISTINCT ON (call_id) * FROM agent_calls)
+"""
+
+TOKEN_COST_PER_ORDER_SQL = f"""
+WITH c AS ({TOKEN_COSTS_SQL}),
+per_doc AS (SELECT document_id, SUM(cost_usd) AS cost FROM c WHERE cost_usd IS NOT NULL GROUP BY document_id)
+SELECT (SELECT COUNT(*) FROM per_doc) AS documents,
+       CAST((SELECT SUM(cost) FROM per_doc) AS DECIMAL(20, 8)) AS total_cost_usd,
+       CASE WHEN (SELECT COUNT(*) FROM per_doc) > 0
+            THEN CAST((SELECT SUM(cost) FROM per_doc) AS DOUBLE) / (SELECT COUNT(*) FROM per_doc) END
+            AS avg_cost_per_document,
+       (SELECT COUNT(DISTINCT call_id) FROM c) AS calls,
+       (SELECT COUNT(*) FROM c WHERE input_tokens IS NULL OR output_tokens IS NULL) AS failed_calls
+"""
+
+TOKEN_COST_PER_DAY_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM agent_calls)
+SELECT CAST(timezone('UTC', called_at) AS DATE) AS day, agente,
+       COUNT(DISTINCT call_id) AS calls, SUM(input_tokens) AS input_tokens,
+       SUM(output_tokens) AS output_tokens,
+       CAST(SUM((CAST(input_tokens AS DECIMAL(38, 0)) * 0.44 + CAST(output_tokens AS DECIMAL(38, 0)) * 1.76)
+                * 0.000001) AS DECIMAL(20, 8)) AS cost_usd
+FROM c GROUP BY 1, 2
+"""

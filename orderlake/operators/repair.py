@@ -268,6 +268,8 @@ def validate_and_repair(orders: DataFrame, lines: DataFrame, customers_unique: D
     current = v0
     for attempt in range(1, max_attempts + 1):
         active = current.order_reports.where(F.col("validation_status") == "INVALID").select("document_id")
+        if active.isEmpty():
+            break
         cur = current.restrict(active)
         qty = cut_lineage(repair_quantities(cur.orders, cur.lines), "quantities")
         corr = cut_lineage(correctability(cur, qty), "correctability")

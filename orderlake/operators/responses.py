@@ -148,3 +148,17 @@ def document_resend_dedup(inbound: DataFrame, raw: DataFrame) -> DataFrame:
         F.col("file_copies").isNotNull().alias("has_text"),
         F.col("_rows").isNotNull().alias("has_answer"),
     )
+
+
+# Reference SQL (DuckDB) for ``document_resend_dedup`` over the raw tables.
+DOCUMENT_RESEND_DEDUP_SQL = """
+WITH f AS (SELECT document_id, COUNT(*) AS file_copies FROM inbound_documents GROUP BY document_id),
+a AS (SELECT document_id, COUNT(DISTINCT response_id) AS answers, COUNT(*) AS n_rows,
+             MAX(response_id) AS kept_response_id
+      FROM raw_extractions GROUP BY document_id)
+SELECT COALESCE(f.document_id, a.document_id) AS document_id,
+       COALESCE(f.file_copies, 0) AS file_copies, COALESCE(a.answers, 0) AS answers,
+       COALESCE(a.n_rows, 0) - COALESCE(a.answers, 0) AS redeliveries, a.kept_response_id,
+       f.document_id IS NOT NULL AS has_text, a.document_id IS NOT NULL AS has_answer
+FROM f FULL OUTER JOIN a ON f.document_id = a.document_id
+"""

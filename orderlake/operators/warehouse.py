@@ -285,3 +285,20 @@ def quality_counts(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_d: D
         *[F.col(c).cast("bigint") for c in (
             "history_lines", "incomplete_lines", "drift_above_5", "drift_beyond_5",
             "fact_rows", "dim_customer_rows", "dim_product_rows", "dim_date_rows")])
+
+
+# Reference SQL (DuckDB) for ``accepted_orders`` over the Silver tables.
+ACCEPTED_ORDERS_SQL = """
+WITH c AS (
+  SELECT document_id, file_name, 1 AS prio, 'validation' AS source, order_json, validation_json
+  FROM silver_validation WHERE validation_status IN ('VALID', 'WARNING')
+  UNION ALL
+  SELECT document_id, file_name, 2, 'correction', corrected_order_json, validation_json
+  FROM silver_correction WHERE correction_status = 'CORRECTED'
+)
+SELECT document_id, file_name, source, order_json, validation_json
+FROM (SELECT *, row_number() OVER (PARTITION BY document_id
+        ORDER BY prio DESC, order_json DESC NULLS LAST, validation_json DESC NULLS LAST,
+                 file_name DESC NULLS LAST) AS rn FROM c)
+WHERE rn = 1
+"""

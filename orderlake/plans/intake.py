@@ -54,6 +54,14 @@ def token_costs(spark: SparkSession, folder: str) -> DataFrame:
     return costs.token_costs(read_table(spark, folder, "agent_calls"))
 
 
+def token_cost_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, tokens and cost per UTC day and agent, each call counted once."""
+    calls = read_table(spark, folder, "agent_calls")
+    costed = costs.token_costs(calls).join(
+        calls.dropDuplicates(["call_id"]).select("call_id", "called_at"), "call_id")
+    return costs.daily_costs(costed)
+
+
 def token_cost_per_order(spark: SparkSession, folder: str) -> DataFrame:
     return costs.token_cost_per_order(costs.token_costs(read_table(spark, folder, "agent_calls")))
 
