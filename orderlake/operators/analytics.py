@@ -80,11 +80,11 @@ def customer_concentration(fact: DataFrame, dim_c: DataFrame, n: int = 5) -> Dat
     total = fact.agg(_revenue().alias("_total")).withColumn("_k", F.lit(1))
     per = (
         fact.where(F.col("Cliente_ID").isNotNull())
-        .groupBy("Cliente_ID").agg(F.coalesce(_revenue(), F.lit(0).cast(MONEY)).alias("_rev"))
+        .groupBy("Cliente_ID").agg(_revenue().alias("_rev"))
     )
-    top = per.orderBy(F.col("_rev").desc(), F.col("Cliente_ID").asc()).limit(n)
+    top = per.orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc()).limit(n)
     ranked = F.broadcast(top).withColumn("_k", F.lit(1)).join(total, "_k")
-    order = Window.orderBy(F.col("_rev").desc(), F.col("Cliente_ID").asc())
+    order = Window.orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc())
     share = _ratio(F.col("_rev"), F.col("_total"))
     with_pos = ranked.select(
         F.row_number().over(order).cast("int").alias("position"), "Cliente_ID", "_rev",

@@ -124,14 +124,16 @@ def normalise_name(c: Column, suffixes=config.LEGAL_SUFFIXES) -> Column:
 
 
 def _numbered_bigrams(df: DataFrame, key: str, norm: str) -> DataFrame:
-    """Bigrams of each string, numbered by occurrence so repeats count as a multiset."""
+    """Bigrams of each string, numbered by occurrence so repeats count as a multiset.
+
+    The k-th occurrence of a bigram in a string becomes ``<bigram>#<k>``;
+    numbering is done with array functions inside the row, without a shuffle.
+    """
     n = F.length(F.col(norm))
     grams = F.when(n >= 2, F.expr(f"transform(sequence(1, length({norm}) - 1), i -> substring({norm}, i, 2))"))
-    exploded = df.select(key, "_sig", F.length(F.col(norm)).alias("_len"),
-                         F.posexplode(grams).alias("_pos", "_g"))
-    occ = F.row_number().over(Window.partitionBy(key, "_g").orderBy("_pos"))
-    numbered = exploded.withColumn("_gram", F.concat_ws("#", F.col("_g"), occ.cast("string")))
-    return numbered
+    numbered = F.transform(grams, lambda g, i: F.concat(
+        g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")))
+    return df.select(key, "_sig", n.alias("_len"), F.explode(numbered).alias("_gram"))
 
 
 def _prefix_rows(numbered: DataFrame, key: str, freq: DataFrame) -> DataFrame:

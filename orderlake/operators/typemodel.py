@@ -27,7 +27,7 @@ def answer_labels(parsed_latest: DataFrame) -> DataFrame:
     return ok.select("document_id", label.alias("label"))
 
 
-def train_type_model(train: DataFrame, num_features: int = 1 << 18, max_iter: int = 50,
+def train_type_model(train: DataFrame, num_features: int = 1 << 14, max_iter: int = 20,
                      reg_param: float = 0.01) -> PipelineModel:
     """Fit the pipeline on rows with ``body_text`` and ``label``."""
     stages = [

@@ -191,7 +191,7 @@ def _order_issue_rows(ofacts: DataFrame, codes: list[str]) -> DataFrame:
 def check_products(facts: DataFrame) -> DataFrame:
     """Non-empty lines with a non-blank code that is not in the catalog."""
     rows = facts.where(F.exists("_issues", lambda x: x["issue"] == "PRODUCT_UNKNOWN"))
-    return rows.select("document_id", "line_number", F.col("_code_t").alias("codice"),
+    return rows.select("document_id", "line_number", "codice",
                        F.lit("PRODUCT_UNKNOWN").alias("issue"), F.lit("ERROR").alias("severity"))
 
 
