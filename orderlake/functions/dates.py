@@ -34,7 +34,7 @@ def tidy_date(c: Column) -> Column:
     the forms, or naming an impossible day, is returned unchanged.
     """
     dmy_slash = F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "d/M/yyyy"))
-    dmy_dash = F.when(c.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(c, "d-M-yyyy"))
+    dmy_dash = F.when(c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(c, "dd-MM-yyyy"))
     ymd_loose = F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d"))
     parsed = F.coalesce(iso_date(c), dmy_slash, dmy_dash, ymd_loose)
     return F.when(iso_date(c).isNotNull(), c).when(

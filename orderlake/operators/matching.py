@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from orderlake import config
 from orderlake.functions import jsonx
 from orderlake.functions.text import digit_runs, is_blank, strip_ws, word_tokens
+from orderlake.session import cut_lineage
 
 
 # ---------------------------------------------------------------- products
@@ -152,17 +153,17 @@ def resolve_customers(orders: DataFrame, customers_unique: DataFrame,
     status, matched_customer_id, matched_customer_name, confidence.
     """
     bound = Fraction(str(min_similarity))
-    master = customers_unique.select(
+    master = cut_lineage(customers_unique.select(
         F.col("id").alias("_mid"), F.col("ragione_sociale").alias("_mname"),
         normalise_name(F.col("ragione_sociale")).alias("_mnorm"),
-    ).withColumn("_sig", digit_runs(F.col("_mnorm")))
+    ).withColumn("_sig", digit_runs(F.col("_mnorm"))), "customer-names")
     by_norm = master.groupBy("_mnorm").agg(
         F.count(F.lit(1)).alias("_n_exact"), F.max_by(F.struct("_mid", "_mname"), "_mid").alias("_exact"))
 
     q = orders.select("document_id", "cliente_raw",
                       normalise_name(F.col("cliente_raw")).alias("_qnorm")).withColumn(
         "_missing", is_blank(F.col("cliente_raw")))
-    q = q.join(by_norm, F.col("_qnorm") == F.col("_mnorm"), "left").drop("_mnorm")
+    q = cut_lineage(q.join(by_norm, F.col("_qnorm") == F.col("_mnorm"), "left").drop("_mnorm"), "order-names")
 
     fuzzy_q = q.where(~F.col("_missing") & F.col("_n_exact").isNull()).select(
         "document_id", F.col("_qnorm").alias("_norm"), digit_runs(F.col("_qnorm")).alias("_sig"))

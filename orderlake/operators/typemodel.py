@@ -55,8 +55,8 @@ def document_type_model(docs: DataFrame, labels: DataFrame, held_out) -> DataFra
     ``held_out`` is a boolean column expression over ``document_id``; held-out
     labels are never used for training.
     """
-    base = docs.select("document_id", "body_text").dropDuplicates(["document_id"]).withColumn(
-        "held_out", held_out)
+    base = docs.select("document_id", F.coalesce(F.col("body_text"), F.lit("")).alias("body_text")) \
+        .dropDuplicates(["document_id"]).withColumn("held_out", held_out)
     train = base.where(~F.col("held_out")).join(labels, "document_id")
     model = train_type_model(train)
     return base.join(predict_types(model, base.select("document_id", "body_text")), "document_id").select(

@@ -22,7 +22,7 @@ from orderlake.plans import gold
 from orderlake.plans.intake import priced_lines, routed
 from orderlake.session import cut_lineage, output_root
 from orderlake.sinks import writers
-from orderlake.sources.history import _missing_path
+from orderlake.sources.history import missing_path
 from orderlake.sources.tables import read_table, read_table_in_order
 
 
@@ -35,7 +35,7 @@ def _optional_table(spark: SparkSession, folder: str, name: str, schema, ordered
     try:
         return read_table_in_order(spark, folder, name) if ordered else read_table(spark, folder, name)
     except AnalysisException as err:
-        if not _missing_path(err):
+        if not missing_path(err):
             raise
         empty = spark.createDataFrame([], schema)
         if ordered:

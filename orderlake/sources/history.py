@@ -17,7 +17,7 @@ from orderlake.sources.masters import read_csv
 LINE_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.LINE_SCHEMA])
 
 
-def _missing_path(err: AnalysisException) -> bool:
+def missing_path(err: AnalysisException) -> bool:
     cond = None
     for attr in ("getCondition", "getErrorClass"):
         getter = getattr(err, attr, None)
@@ -31,7 +31,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     try:
         return read_csv(spark, path, schema)
     except AnalysisException as err:
-        if _missing_path(err):
+        if missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 
