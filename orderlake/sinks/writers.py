@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.names import sanitize_columns
 from orderlake.functions.numbers import plain_decimal_text
 
 BOM = "\ufeff"
@@ -39,11 +40,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
                    fmt: str = "parquet") -> DataFrame:
-    """Write each table under ``folder/<name>`` and return (table_name, row_count) read back."""
+    """Write each table under ``folder/<name>`` and return (table_name, row_count) read back.
+
+    Column names are sanitised first, as table formats such as Delta require.
+    """
     counts = []
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_table(df, path, fmt)
+        write_table(sanitize_columns(df), path, fmt)
         counts.append(spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]

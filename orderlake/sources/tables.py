@@ -33,3 +33,9 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 
 def read_table_in_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return with_stored_order(read_table(spark, folder, name))
+
+
+def read_silver(spark: SparkSession, validation_table: str = "silver_validation",
+                correction_table: str = "silver_correction") -> tuple[DataFrame, DataFrame]:
+    """The two Silver tables from the session catalog, by table name."""
+    return spark.read.table(validation_table), spark.read.table(correction_table)
