@@ -1,6 +1,7 @@
 """History fact rows against a plain pandas version of the rules, on whole tables."""
 
 import datetime as dt
+import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -73,3 +74,85 @@ def test_history_fact_matches_pandas(spark, data_root, scale):
         for r in gold.fact_from_history(spark, folder).collect()
     ]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _strict(text):
+    if not isinstance(text, str):
+        return None
+    try:
+        obj = json.loads(text, parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def _reject(name):
+    raise ValueError(name)
+
+
+def _num(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v):
+        return float(v)
+    return None
+
+
+def _text(v):
+    if v is None or isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_fact_matches_python(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    sv = pd.read_parquet(f"{folder}/silver_validation.parquet")
+    sc = pd.read_parquet(f"{folder}/silver_correction.parquet")
+    cands = {}
+    for r in sv.itertuples(index=False):
+        if r.validation_status in ("VALID", "WARNING"):
+            key = (1, _s(r.order_json) or "", _s(r.validation_json) or "", r.file_name or "")
+            cands.setdefault(r.document_id, []).append((key, r.file_name, r.order_json, r.validation_json))
+    for r in sc.itertuples(index=False):
+        if r.correction_status == "CORRECTED":
+            key = (2, _s(r.corrected_order_json) or "", _s(r.validation_json) or "", r.file_name or "")
+            cands.setdefault(r.document_id, []).append((key, r.file_name, r.corrected_order_json,
+                                                        r.validation_json))
+    customers = set(pd.read_parquet(f"{folder}/customer_master.parquet")["id"])
+    products = _last_by(pd.read_parquet(f"{folder}/product_catalog.parquet"), "codice")
+    expected = []
+    for doc, rows in cands.items():
+        _, file_name, order_json, report_json = max(rows, key=lambda x: x[0])
+        order = _strict(order_json)
+        if order is None or not isinstance(order.get("righe"), list):
+            continue
+        report = _strict(report_json) or {}
+        cv = report.get("customer_validation")
+        cust = cv.get("matched_customer_id") if isinstance(cv, dict) else None
+        cust = cust if cust else None
+        ref = order.get("riferimento_cliente")
+        date = _text(order.get("data_ordine"))
+        for i, line in enumerate(order["righe"]):
+            line = line if isinstance(line, dict) else {}
+            code = _text(line.get("codice"))
+            raw_desc = _text(line.get("descrizione_raw"))
+            p = products.loc[code] if code is not None and code in products.index else None
+            no_category = p is None or _s(p["categoria"]) is None
+            expected.append((
+                f"{doc}-{i}", ref if ref not in (None, "") else f"AUTO-{doc}", date,
+                _date_id(date) if date and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date) else None,
+                cust, code, raw_desc if raw_desc not in (None, "") else _text(line.get("descrizione")),
+                _num(line.get("quantita")), _num(line.get("prezzo_unitario")), _num(line.get("importo")),
+                report.get("validation_status") or "VALID", cust not in customers or no_category,
+                _text(order.get("fonte")) or file_name,
+            ))
+    got = [
+        (r["Riga_ID"], r["Numero_Ordine"], r["Data_Ordine"], r["Data_ID"], r["Cliente_ID"], r["Codice_Articolo"],
+         r["Descrizione_Riga"], r["Quantita"], r["Prezzo_Unitario"], r["Importo_Riga"], r["Stato_Validazione"],
+         r["Dati_Incompleti"], r["Documento_Origine"])
+        for r in gold.fact_from_documents(spark, folder).collect()
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
