@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import config
+from orderlake.session import cut_lineage
 
 TYPES = ("ordine", "quotazione", "info", "umano", config.PASSTHROUGH_ROUTE)
 
@@ -55,9 +56,11 @@ def document_type_model(docs: DataFrame, labels: DataFrame, held_out) -> DataFra
     ``held_out`` is a boolean column expression over ``document_id``; held-out
     labels are never used for training.
     """
-    base = docs.select("document_id", F.coalesce(F.col("body_text"), F.lit("")).alias("body_text")) \
-        .dropDuplicates(["document_id"]).withColumn("held_out", held_out)
-    train = base.where(~F.col("held_out")).join(labels, "document_id")
+    base = cut_lineage(
+        docs.select("document_id", F.coalesce(F.col("body_text"), F.lit("")).alias("body_text"))
+        .dropDuplicates(["document_id"]).withColumn("held_out", held_out), "type-model-docs")
+    # Each fitting stage reads the training set again, so it is written once.
+    train = cut_lineage(base.where(~F.col("held_out")).join(labels, "document_id"), "type-model-train")
     model = train_type_model(train)
     return base.join(predict_types(model, base.select("document_id", "body_text")), "document_id").select(
         "document_id", "held_out", "predicted_tipo")
