@@ -124,6 +124,15 @@ def route_documents(gated: DataFrame) -> DataFrame:
         "route_motivo", F.when(F.col("route") == "umano", reason))
 
 
+def latest_parsing_answers(raw: DataFrame) -> DataFrame:
+    """Per document, the parsed answer with the greatest response_id among those that parse."""
+    parsed = parse_answers(distinct_responses(raw)).where(F.col("parse_ok"))
+    cols = [c for c in parsed.columns if c != "document_id"]
+    return (parsed.groupBy("document_id")
+            .agg(F.max_by(F.struct(*cols), F.col("response_id")).alias("_a"))
+            .select("document_id", *[F.col(f"_a.{c}").alias(c) for c in cols]))
+
+
 def routed_latest(raw: DataFrame, threshold: float = config.CONFIDENCE_THRESHOLD) -> DataFrame:
     """Latest answer per document, parsed, gated and routed."""
     return route_documents(confidence_gate(parse_answers(latest_answers(raw)), threshold))

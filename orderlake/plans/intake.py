@@ -69,7 +69,8 @@ def token_cost_per_order(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 def answer_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.answer_lines(responses.parse_answers(responses.latest_answers(raw_answers(spark, folder))))
+    """Lines of each document's latest answer among those that parse."""
+    return matching.answer_lines(responses.latest_parsing_answers(raw_answers(spark, folder)))
 
 
 def match_products(spark: SparkSession, folder: str) -> DataFrame:

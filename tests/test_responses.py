@@ -90,3 +90,16 @@ def test_latest_answer_wins_and_copies_count_once(spark):
     latest = responses.routed_latest(raw).collect()
     assert len(latest) == 1 and latest[0]["cliente_raw"] == "new" and latest[0]["response_id"] == 12
     assert responses.parse_responses(raw).count() == 3
+
+
+def test_latest_parsing_answer_skips_broken_later_answers(spark):
+    rows = [
+        (1, "A", order_answer(righe=[{"codice": "X1"}])),
+        (2, "A", '{"tipo": "ordine", "righe": ['),
+        (3, "B", order_answer(righe=[{"codice": "Y1"}, {"codice": "Y2"}])),
+    ]
+    latest = by_key(responses.latest_parsing_answers(raw_answers(spark, rows)).collect(), "document_id")
+    assert latest["A"]["response_id"] == 1 and latest["A"]["n_righe"] == 1
+    assert latest["B"]["response_id"] == 3 and latest["B"]["n_righe"] == 2
+    routed = by_key(responses.routed_latest(raw_answers(spark, rows)).collect(), "document_id")
+    assert routed["A"]["route"] == "umano"
