@@ -45,6 +45,8 @@ def _blank(v):
 def _num(v):
     if isinstance(v, bool) or v is None:
         return None
+    if isinstance(v, Decimal):
+        return v
     if isinstance(v, (int, float)):
         return Decimal(str(v))
     if isinstance(v, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v):
@@ -191,3 +193,105 @@ def test_validation_report_matches_python(spark, data_root, scale):
     assert set(got) == set(expected)
     diffs = {d: (got[d], expected[d]) for d in got if got[d] != expected[d]}
     assert not diffs, list(diffs.items())[:5]
+
+
+def _tidy_date(v):
+    if not isinstance(v, str) or _iso(v):
+        return v
+    for pattern, order in ((r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "dmy"),
+                           (r"([0-9]{2})-([0-9]{2})-([0-9]{4})", "dmy"),
+                           (r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "ymd")):
+        m = re.fullmatch(pattern, v)
+        if m:
+            a, b, c = (int(x) for x in m.groups())
+            y, mo, d = (c, b, a) if order == "dmy" else (a, b, c)
+            try:
+                return dt.date(y, mo, d).isoformat()
+            except ValueError:
+                return v
+    return v
+
+
+def _notes_qty(note, code):
+    if not isinstance(note, str) or _blank(code):
+        return None
+    vals = {Decimal(v.replace(",", ".")) for v in
+            re.findall("(?i)" + re.escape(code) + r" *x *([0-9]+(?:[.,][0-9]+)?)", note)}
+    vals = {v for v in vals if v > 0}
+    return vals.pop() if len(vals) == 1 else None
+
+
+def _repair(order, found, status, cust, customers, products):
+    line_sev = {}
+    for n, _, s in found:
+        if n:
+            line_sev.setdefault(n, set()).add(s)
+    righe = [dict(x) if isinstance(x, dict) else {} for x in order.get("righe") or []]
+    qty_found = {n: _notes_qty(order.get("note"), (_text(ln.get("codice")) or "").strip(WS))
+                 for n, ln in enumerate(righe, 1) if ln.get("quantita") is None}
+    blocking = set()
+    for n, code, sev in found:
+        line = righe[n - 1] if n else {}
+        qty_bad = line.get("quantita") is not None and _num(line.get("quantita")) is None
+        fixable = (code in ("PRICE_MAJOR", "AMOUNT_MISMATCH") or (code == "NUMBER_INVALID" and not qty_bad)
+                   or (code == "QTY_MISSING" and qty_found.get(n) is not None))
+        if (sev == "ERROR" and not fixable) or code == "LINE_EMPTY":
+            blocking.add(code)
+    if blocking:
+        return None
+    for n, line in enumerate(righe, 1):
+        code_t = (_text(line.get("codice")) or "").strip(WS)
+        if line_sev.get(n, set()) & {"ERROR", "WARNING"} and code_t in products:
+            cat = products[code_t]
+            q = _num(line.get("quantita"))
+            q = q if q is not None else qty_found.get(n)
+            q = q.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP) if q is not None else None
+            line["unita"] = cat["unita_misura"]
+            line["prezzo_unitario"] = cat["prezzo_listino"]
+            line["quantita"] = q
+            line["importo"] = (q * cat["prezzo_listino"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) \
+                if q is not None and cat["prezzo_listino"] is not None else None
+    fixed = dict(order, righe=righe, data_ordine=_tidy_date(_text(order.get("data_ordine"))))
+    ref = _text(order.get("riferimento_cliente"))
+    fixed["riferimento_cliente"] = " ".join(ref.split()) or None if ref is not None else None
+    if status in ("EXACT", "FUZZY"):
+        fixed["cliente_raw"] = customers[cust]["ragione_sociale"].strip(WS)
+    return fixed
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validate_and_repair_matches_python(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    raw = pd.read_parquet(f"{folder}/raw_extractions.parquet")
+    cm = pd.read_parquet(f"{folder}/customer_master.parquet").drop_duplicates(subset=["id"], keep="last")
+    customers = {r["id"]: r for r in cm.to_dict("records")}
+    masters = [(i, _norm(r["ragione_sociale"] or "")) for i, r in customers.items()]
+    pc = pd.read_parquet(f"{folder}/product_catalog.parquet").drop_duplicates(subset=["codice"], keep="last")
+    products = {r["codice"]: r for r in pc.to_dict("records")}
+
+    def status_of(order):
+        found, cust, n_lines = _issues(order, masters, customers, products)
+        sevs = {s for _, _, s in found}
+        st = "INVALID" if "ERROR" in sevs else ("WARNING" if "WARNING" in sevs else "VALID")
+        return st, found, _resolve(_text(order.get("cliente_raw")), masters)[0], cust, n_lines
+
+    expected = {}
+    for doc, order in _latest_orders(raw).items():
+        first, found, cstatus, cust, n_lines = status_of(order)
+        final, attempts, corr = first, 0, None
+        current = order
+        while final == "INVALID" and attempts < 2:
+            fixed = _repair(current, found, cstatus, cust, customers, products)
+            corr = fixed is not None
+            if not corr:
+                break
+            attempts += 1
+            current = fixed
+            final, found, cstatus, cust, _ = status_of(current)
+        expected[doc] = (first, final, attempts, corr, n_lines)
+    got = {r["document_id"]: (r["first_status"], r["final_status"], r["attempts"], r["correggibile"],
+                              r["lines_final"])
+           for r in intake.validate_and_repair(spark, folder).collect()}
+    assert set(got) == set(expected)
+    diffs = {d: (got[d], expected[d]) for d in got if got[d] != expected[d]}
+    assert not diffs, list(diffs.items())[:5]
