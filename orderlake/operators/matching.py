@@ -63,11 +63,15 @@ def description_scores(line_tokens: DataFrame, products_unique: DataFrame) -> Da
     """
     sets = line_tokens.select("_tkey", "_tokens").dropDuplicates(["_tkey"])
     lt = sets.select("_tkey", F.size("_tokens").alias("_ln"), F.explode("_tokens").alias("_tok"))
-    prod = products_unique.select("codice", word_tokens(F.col("descrizione")).alias("_pt"))
-    pt = prod.select("codice", F.size("_pt").alias("_pn"), F.explode("_pt").alias("_tok"))
+    # Products with the same token set score alike: keep each set once, with its code count.
+    prod = (products_unique.select("codice", word_tokens(F.col("descrizione")).alias("_pt"))
+            .withColumn("_pkey", _token_key(F.col("_pt")))
+            .groupBy("_pkey").agg(F.first("_pt").alias("_pt"), F.count(F.lit(1)).alias("_codes"),
+                                  F.min("codice").alias("codice")))
+    pt = prod.select("_pkey", "codice", "_codes", F.size("_pt").alias("_pn"), F.explode("_pt").alias("_tok"))
     overlap = (
         lt.join(pt, "_tok")
-        .groupBy("_tkey", "codice", "_ln", "_pn")
+        .groupBy("_tkey", "_pkey", "codice", "_codes", "_ln", "_pn")
         .agg(F.count(F.lit(1)).alias("_o"))
         .withColumn("score", F.col("_o") / (F.col("_ln") + F.col("_pn") - F.col("_o")))
     )
@@ -75,7 +79,7 @@ def description_scores(line_tokens: DataFrame, products_unique: DataFrame) -> Da
     winners = (
         overlap.join(best, "_tkey").where(F.col("score") == F.col("best"))
         .groupBy("_tkey", "best")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("codice").alias("_code"))
+        .agg(F.sum("_codes").alias("_n"), F.min("codice").alias("_code"))
         .select("_tkey", "best", F.when(F.col("_n") == 1, F.col("_code")).alias("best_code"))
     )
     return winners
