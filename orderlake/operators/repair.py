@@ -8,8 +8,9 @@ whole order, which is then returned unchanged.
 
 The loop works on shrinking DataFrames: each round repairs and revalidates
 only the orders still INVALID, so the work per round falls with the active
-set. When the cluster names a checkpoint folder, each round's state is
-checkpointed there so the plan does not grow with the number of rounds.
+set. Each round's state is written to the session's checkpoint folder and
+read back, so the plan does not grow with the number of rounds and a lost
+executor never forces earlier rounds to be recomputed.
 """
 
 from __future__ import annotations
