@@ -77,15 +77,15 @@ def revenue_by_category(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
 
 def customer_concentration(fact: DataFrame, dim_c: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` customers by revenue with share and cumulative share of total revenue."""
-    total = fact.agg(_revenue().alias("_total")).withColumn("_k", F.lit(1))
+    total = fact.agg(_revenue()).scalar()
     per = (
         fact.where(F.col("Cliente_ID").isNotNull())
         .groupBy("Cliente_ID").agg(_revenue().alias("_rev"))
     )
     top = per.orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc()).limit(n)
-    ranked = F.broadcast(top).withColumn("_k", F.lit(1)).join(total, "_k")
+    ranked = top
     order = Window.orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc())
-    share = _ratio(F.col("_rev"), F.col("_total"))
+    share = _ratio(F.col("_rev"), total)
     with_pos = ranked.select(
         F.row_number().over(order).cast("int").alias("position"), "Cliente_ID", "_rev",
         share.alias("_share"))

@@ -41,19 +41,17 @@ def token_cost_per_order(costs: DataFrame) -> DataFrame:
         costs.where(F.col("cost_usd").isNotNull())
         .groupBy("document_id").agg(F.sum("cost_usd").alias("_cost"))
         .agg(F.count(F.lit(1)).alias("documents"), F.sum("_cost").alias("_total"))
-        .withColumn("_k", F.lit(1))
     )
-    calls = costs.agg(
-        F.count_distinct("call_id").alias("calls"),
-        F.count_if(F.col("input_tokens").isNull() | F.col("output_tokens").isNull()).alias("failed_calls"),
-    ).withColumn("_k", F.lit(1))
-    return per_doc.join(calls, "_k").select(
+    calls = costs.agg(F.count_distinct("call_id")).scalar()
+    failed = costs.agg(
+        F.count_if(F.col("input_tokens").isNull() | F.col("output_tokens").isNull())).scalar()
+    return per_doc.select(
         F.col("documents").cast("bigint"),
         F.col("_total").cast(COST_TYPE).alias("total_cost_usd"),
         F.when(F.col("documents") > 0, F.col("_total").cast("double") / F.col("documents"))
         .alias("avg_cost_per_document"),
-        F.col("calls").cast("bigint"),
-        F.col("failed_calls").cast("bigint"),
+        calls.cast("bigint").alias("calls"),
+        failed.cast("bigint").alias("failed_calls"),
     )
 
 

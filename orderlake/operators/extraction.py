@@ -45,13 +45,12 @@ def master_context(customers: DataFrame, products: DataFrame) -> DataFrame:
 def model_requests(files: DataFrame, context: DataFrame) -> DataFrame:
     """One request per document file: base64 data URI and the size of the master context.
 
-    ``files`` has document_id, file_name and content (bytes). The context
-    summary is one row, joined to every request on a constant key.
+    ``files`` has document_id, file_name and content (bytes). The context size
+    is a scalar subquery, computed once and read by every request row.
     """
-    size = context.agg(F.sum(F.length("context")).cast("bigint").alias("context_chars")).withColumn("_k", F.lit(1))
+    size = context.agg(F.sum(F.length("context")).cast("bigint")).scalar()
     uri = F.concat(F.lit(DATA_URI_PREFIX), F.regexp_replace(F.base64(F.col("content")), "[\\r\\n]", ""))
-    return (files.select("document_id", "file_name", uri.alias("data_uri")).withColumn("_k", F.lit(1))
-            .join(F.broadcast(size), "_k").drop("_k"))
+    return files.select("document_id", "file_name", uri.alias("data_uri"), size.alias("context_chars"))
 
 
 def batch_extract(requests: DataFrame, extract: Callable[[str, str, str], dict],

@@ -90,7 +90,7 @@ def match_products(lines: DataFrame, products_unique: DataFrame,
                    unmatched: str = config.UNMATCHED_CODE) -> DataFrame:
     """Catalog code per line: exact code, else a unique best description match, else NON_TROVATO."""
     codes = products_unique.select(F.col("codice").alias("_cat_code"))
-    has_catalog = products_unique.agg(F.count(F.lit(1)).alias("_n_products")).withColumn("_k", F.lit(1))
+    n_products = products_unique.agg(F.count(F.lit(1))).scalar()
     base = (
         lines.select("document_id", "line_number", strip_ws(F.col("codice")).alias("_code"),
                      word_tokens(F.col("descrizione_raw")).alias("_tokens"))
@@ -99,12 +99,9 @@ def match_products(lines: DataFrame, products_unique: DataFrame,
     )
     need_text = base.where(F.col("_cat_code").isNull() & (F.size("_tokens") > 0))
     scores = description_scores(need_text, products_unique)
-    joined = (
-        base.join(scores, "_tkey", "left")
-        .withColumn("_k", F.lit(1)).join(has_catalog, "_k")
-    )
+    joined = base.join(scores, "_tkey", "left")
     text_score = F.when(F.size("_tokens") > 0,
-                        F.coalesce(F.col("best"), F.when(F.col("_n_products") > 0, F.lit(0.0))))
+                        F.coalesce(F.col("best"), F.when(n_products > 0, F.lit(0.0))))
     by_text = F.col("best_code").isNotNull() & (F.col("best") >= F.lit(threshold))
     return joined.select(
         "document_id", "line_number",

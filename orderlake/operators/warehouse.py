@@ -273,15 +273,13 @@ def quality_counts(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_d: D
         F.count_if(hist & (drift > 5.0)).alias("drift_above_5"),
         F.count_if(hist & (F.abs(drift) > 5.0)).alias("drift_beyond_5"),
         F.count(F.lit(1)).alias("fact_rows"),
-    ).withColumn("_k", F.lit(1))
-    dims = [
-        dim_c.agg(F.count(F.lit(1)).alias("dim_customer_rows")),
-        dim_p.agg(F.count(F.lit(1)).alias("dim_product_rows")),
-        dim_d.agg(F.count(F.lit(1)).alias("dim_date_rows")),
-    ]
-    out = fact_counts
-    for d in dims:
-        out = out.join(d.withColumn("_k", F.lit(1)), "_k")
+    )
+    out = fact_counts.select(
+        "*",
+        dim_c.agg(F.count(F.lit(1))).scalar().alias("dim_customer_rows"),
+        dim_p.agg(F.count(F.lit(1))).scalar().alias("dim_product_rows"),
+        dim_d.agg(F.count(F.lit(1))).scalar().alias("dim_date_rows"),
+    )
     return out.select(
         *[F.col(c).cast("bigint") for c in (
             "history_lines", "incomplete_lines", "drift_above_5", "drift_beyond_5",
