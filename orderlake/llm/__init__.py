@@ -1,2 +1,9 @@
 """Preparing text corpora for language-model training: cleaning, scoring,
 extraction, de-duplication, decontamination, mixing, sharding and formatting."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with them: executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

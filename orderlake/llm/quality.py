@@ -150,3 +150,17 @@ def judge_documents(df: DataFrame, text: str = "text") -> DataFrame:
     """Text statistics, cleaned text and ``kept``, the verdict on each document."""
     judged = clean_lines(with_text_statistics(df, text), text)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("passes"))
+
+
+def drop_rejected(df: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that pass, with only the lines that pass; columns as before.
+
+    ``n_chars``, if there is such a column, follows the new text.
+    """
+    chosen = free_name(df, "chosen")
+    # A filter would be pushed below the columns that the verdict comes from, and compute each of
+    # them again wherever it is used. Repeating a row once or not at all keeps them computed once.
+    kept = judge_documents(df, text).withColumn(chosen, F.explode(F.array_repeat(
+        F.lit(1), F.when(F.col("kept"), 1).otherwise(0))))
+    own = {text: F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return kept.select(*[own[c].alias(c) if c in own else F.col(c) for c in df.columns])
