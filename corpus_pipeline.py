@@ -18,9 +18,7 @@ from orderlake.session import scratch_path
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and failed lines from the others."""
-    kept = quality.judge_documents(docs).filter("kept")
-    own = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return kept.select(*[own[c].alias(c) if c in own else F.col(c) for c in docs.columns])
+    return quality.drop_rejected(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
