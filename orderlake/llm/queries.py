@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm import chat, decontamination, mixing, quality, sharding, simhash
+from orderlake.llm import chat, decontamination, language, mixing, quality, revisits, sharding, simhash
 from orderlake.llm.frames import words
 
 N_SHARDS = 24
@@ -88,3 +88,20 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(said).alias("turns_sha256"),
         chars(F.col("loss")).alias("loss_chars"), digest(F.col("loss")).alias("loss_sha256"),
         chars(F.col("formatted")).alias("formatted_chars"))
+
+
+def revisit_digests(captures: DataFrame) -> DataFrame:
+    """The response behind every not-modified revisit, with its renewed headers and body digest."""
+    found = revisits.resolve_revisits(captures)
+    return found.select("record_id", "url", "response_id", "outcome", F.to_json("headers").alias("headers"),
+                        F.octet_length("body").cast("long").alias("body_bytes"),
+                        F.sha2(F.col("body").cast("binary"), 256).alias("body_sha256"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, sf_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = language.fit(docs.filter(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", F.col("nearest_lang").alias("lang_pred"), "score", "accepted")
