@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm import chat, decontamination, language, mixing, quality, revisits, sharding, simhash
+from orderlake.llm import (chat, decontamination, language, mixing, pages, quality, revisits, sharding,
+                           simhash)
 from orderlake.llm.frames import words
 
 N_SHARDS = 24
@@ -105,3 +106,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit(docs.filter(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", F.col("nearest_lang").alias("lang_pred"), "score", "accepted")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    rows = table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return pages.extract_main_text(rows, pages.learn_trees(rows)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
