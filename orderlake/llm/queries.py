@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm import (chat, decontamination, language, mixing, pages, quality, revisits, sharding,
-                           simhash)
+                           scoring, simhash)
 from orderlake.llm.frames import words
 
 N_SHARDS = 24
@@ -113,3 +113,12 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = table(spark, sf_dir, "pages").select("page_id", "url", "html")
     return pages.extract_main_text(rows, pages.learn_trees(rows)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well a bigram model of six sevenths of the documents predicts each document."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = lambda key: F.crc32(key.cast("string").cast("binary")) % 7 == 2
+    return scoring.score_documents(docs, ~held_out(F.col("doc_id"))).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
