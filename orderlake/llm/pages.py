@@ -76,7 +76,7 @@ def parse(page: str) -> list[Node]:
 
 
 def features(nodes: list[Node]) -> np.ndarray:
-    """One row per node: subtree text and link density, tag and attribute tokens, depth, siblings."""
+    """One row per node: subtree text and link density, tag and attribute tokens (also of ancestors), depth, siblings."""
     n = len(nodes)
     text, link, below = np.zeros(n), np.zeros(n), np.ones(n)
     for i in range(n - 1, -1, -1):
@@ -86,12 +86,15 @@ def features(nodes: list[Node]) -> np.ndarray:
         if i:
             up = nodes[i].parent
             text[up], link[up], below[up] = text[up] + text[i], link[up] + link[i], below[up] + below[i]
-    total, rows = max(text[0], 1.0), []
+    total, rows, within = max(text[0], 1.0), [], []
     for i, node in enumerate(nodes):
+        up = within[node.parent] if i else (False, False)
+        within.append((up[0] or node.tag in MAIN_TAGS or bool(node.parts & MAIN_PARTS),
+                       up[1] or node.tag in OTHER_TAGS or bool(node.parts & OTHER_PARTS)))
         siblings = [x for x in nodes[node.parent].items if isinstance(x, int)] if i else [0]
         around = text[node.parent] if i else total
         rows.append((
-            node.tag in MAIN_TAGS, node.tag in OTHER_TAGS, node.tag in HIDDEN, len(node.parts & MAIN_PARTS),
+            *within[i], node.tag in MAIN_TAGS, node.tag in OTHER_TAGS, node.tag in HIDDEN, len(node.parts & MAIN_PARTS),
             len(node.parts & OTHER_PARTS), node.depth, np.log1p(text[i]), text[i] / total, text[i] / below[i],
             link[i] / max(text[i], 1.0), text[i] / max(around, 1.0), len(siblings), below[i],
             node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"), node.tag in ("ul", "ol", "li", "a")))
@@ -135,6 +138,8 @@ def learn_trees(pages: DataFrame, column: str = "html") -> list[tuple]:
             for page in pdf["html"].dropna():
                 nodes = parse(page)
                 labels = np.array(landmark_labels(nodes))
+                if (labels < 0).all():
+                    continue
                 for form in (nodes, plain_copy(nodes)):
                     x = features(form)[labels >= 0]
                     yield pd.DataFrame({"x": list(x), "label": labels[labels >= 0].astype(float)})
