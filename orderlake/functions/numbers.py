@@ -19,7 +19,7 @@ def plain_decimal_text(c: Column) -> Column:
     """Decimal as text in plain notation without trailing zeros (``12.50`` -> ``12.5``)."""
     s = c.cast("decimal(38,10)").cast("string")
     s = F.when(F.instr(s, ".") > 0, F.regexp_replace(s, r"\.?0+$", "")).otherwise(s)
-    return F.when(s == "-0", F.lit("0")).otherwise(s)
+    return F.when(c == 0, F.lit("0")).otherwise(s)
 
 
 def euro(c: Column, missing: str = "N/D") -> Column:

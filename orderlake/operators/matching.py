@@ -138,11 +138,16 @@ def _numbered_bigrams(df: DataFrame, key: str, norm: str) -> DataFrame:
     return df.select(key, "_sig", n.alias("_len"), F.explode(numbered).alias("_gram"))
 
 
-def _prefix_rows(numbered: DataFrame, key: str, freq: DataFrame) -> DataFrame:
-    """Rarest bigrams of each string that any similar-enough partner must share."""
+def _prefix_rows(numbered: DataFrame, key: str, freq: DataFrame, bound: Fraction) -> DataFrame:
+    """Rarest bigrams of each string that any similar-enough partner must share.
+
+    An edit changes at most two bigrams, so strings of length n within the bound
+    share (2 * bound - 1) * n - 1 of them or more.
+    """
     ranked = numbered.join(freq, "_gram", "left").withColumn("_f", F.coalesce(F.col("_f"), F.lit(0)))
     rank = F.row_number().over(Window.partitionBy(key).orderBy("_f", "_gram"))
-    keep = F.col("_len") - F.ceil((F.col("_len") * 7 - 10) / 10)
+    keep = F.col("_len") - F.ceil(
+        (F.col("_len") * (2 * bound.numerator - bound.denominator) - bound.denominator) / bound.denominator)
     return ranked.withColumn("_r", rank).where(F.col("_r") <= keep).select(key, "_sig", "_gram")
 
 
@@ -170,8 +175,8 @@ def resolve_customers(orders: DataFrame, customers_unique: DataFrame,
         "document_id", F.col("_qnorm").alias("_norm"), digit_runs(F.col("_qnorm")).alias("_sig"))
     m_num = _numbered_bigrams(master.select("_mid", "_sig", F.col("_mnorm").alias("_norm")), "_mid", "_norm")
     freq = m_num.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
-    m_pre = _prefix_rows(m_num, "_mid", freq)
-    q_pre = _prefix_rows(_numbered_bigrams(fuzzy_q, "document_id", "_norm"), "document_id", freq)
+    m_pre = _prefix_rows(m_num, "_mid", freq, bound)
+    q_pre = _prefix_rows(_numbered_bigrams(fuzzy_q, "document_id", "_norm"), "document_id", freq, bound)
     pairs = q_pre.join(m_pre, ["_sig", "_gram"]).select("document_id", "_mid").distinct()
     scored = (
         pairs.join(fuzzy_q.select("document_id", "_norm"), "document_id")

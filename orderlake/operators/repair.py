@@ -47,7 +47,8 @@ def repair_quantities(orders: DataFrame, lines: DataFrame) -> DataFrame:
     missing = lines.where(jsonx.is_json_null(F.col("quantita")) & ~is_blank(code)).select(
         "document_id", "line_number", code.alias("_code"))
     notes = orders.select("document_id", "note").where(F.col("note").isNotNull())
-    pattern = F.concat(F.lit(r"(?i)\Q"), F.col("_code"), F.lit(r"\E *x *([0-9]+(?:[.,][0-9]+)?)"))
+    quoted = F.replace(F.col("_code"), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    pattern = F.concat(F.lit(r"(?i)\Q"), quoted, F.lit(r"\E *x *([0-9]+(?:[.,][0-9]+)?)"))
     found = F.regexp_extract_all(F.col("note"), pattern, F.lit(1))
     values = F.array_distinct(F.filter(
         F.transform(found, lambda v: F.regexp_replace(v, ",", ".").try_cast(QTY)),
@@ -122,10 +123,10 @@ def repair_lines(v: Validation, correctable: DataFrame, quantities: DataFrame) -
     price = F.when(fix, F.col("_list_price")).otherwise(F.col("_prezzo_unitario_num"))
     unit = F.when(fix, F.col("_cat_unit")).otherwise(F.col("unita"))
     df = (facts.withColumn("_new_unit", unit)
-          .withColumn("_new_qty", qty.cast(QTY))
-          .withColumn("_new_price", price.cast(PRICE)))
+          .withColumn("_new_qty", qty.try_cast(QTY))
+          .withColumn("_new_price", price.try_cast(PRICE)))
     amount = F.when(fix, expected_amount(F.col("_new_qty"), F.col("_new_price"))).otherwise(F.col("_importo_num"))
-    df = df.withColumn("_new_amount", amount.cast(AMOUNT))
+    df = df.withColumn("_new_amount", amount.try_cast(AMOUNT))
     old_texts = {
         "unita": F.col("unita"),
         "quantita": _text(F.col("quantita"), F.col("_quantita_num")),

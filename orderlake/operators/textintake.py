@@ -70,7 +70,7 @@ def classify_documents(docs: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def _labelled(body, label_re: str):
-    value = F.regexp_extract(body, rf"(?im)^\s*{label_re}\s*:\s*(.*?)\s*$", 1)
+    value = F.regexp_extract(body, rf"(?im)^[ \t]*{label_re}[ \t]*:[ \t]*(.*?)[ \t\r]*$", 1)
     return F.when(value != "", value)
 
 

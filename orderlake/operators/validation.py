@@ -50,7 +50,7 @@ def order_state(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "document_id", "file_name", "tipo", "confidenza", "cliente_raw", "riferimento_cliente",
         "data_ordine", "partita_iva", "note",
         jsonx.field(F.col("_obj"), "totale").alias("totale"),
-        F.coalesce(F.size(righe), F.lit(0)).cast("int").alias("n_lines"),
+        F.greatest(F.size(righe), F.lit(0)).cast("int").alias("n_lines"),
         "fonte",
     )
     line_rows = answer_lines(orders)
@@ -213,7 +213,7 @@ def check_prices(facts: DataFrame) -> DataFrame:
     rows = facts.select("*", F.explode("_issues").alias("_i")).where(
         F.col("_i.issue").isin("PRICE_MINOR", "PRICE_MAJOR"))
     return rows.select("document_id", "line_number",
-                       F.col("_prezzo_unitario_num").cast("decimal(14,4)").alias("price_received"),
+                       F.col("_prezzo_unitario_num").try_cast("decimal(14,4)").alias("price_received"),
                        F.col("_list_price").alias("price_expected"),
                        F.col("_i.issue").alias("issue"), F.col("_i.severity").alias("severity"))
 
@@ -290,7 +290,7 @@ class Validation:
             F.when(F.col("_known"), F.col("_code_t")).alias("matched_product_code"),
             F.when(F.col("_known"), F.col("_cat_desc")).alias("matched_product_description"),
             F.col("_list_price").alias("price_expected"),
-            F.col("_prezzo_unitario_num").cast("decimal(14,4)").alias("price_received"),
+            F.col("_prezzo_unitario_num").try_cast("decimal(14,4)").alias("price_received"),
             F.col("_codes").alias("issues"),
         )
 
@@ -330,7 +330,7 @@ def _order_reports(ofacts: DataFrame, facts: DataFrame) -> DataFrame:
         F.when(F.col("_known"), F.col("_code_t")).alias("matched_product_code"),
         F.when(F.col("_known"), F.col("_cat_desc")).alias("matched_product_description"),
         F.col("_list_price").alias("price_expected"),
-        F.col("_prezzo_unitario_num").cast("decimal(14,4)").alias("price_received"),
+        F.col("_prezzo_unitario_num").try_cast("decimal(14,4)").alias("price_received"),
         F.col("_codes").alias("issues"))
     per_lines = facts.groupBy("document_id").agg(
         F.count_if(F.col("_status") == "VALID").alias("valid_lines"),

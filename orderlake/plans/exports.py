@@ -212,7 +212,7 @@ def audit_json_export(spark: SparkSession, folder: str, run_id: str | None = Non
     records = cut_lineage(_audit_records(IntakeRun(spark, folder)), "audit")
     writers.write_json_records(records, target)
     return records.select("document_id", "tipo", "stato_finale",
-                          F.coalesce(F.size("storico"), F.lit(0)).cast("int").alias("n_attempts"))
+                          F.greatest(F.size("storico"), F.lit(0)).cast("int").alias("n_attempts"))
 
 
 def order_intake_batch(spark: SparkSession, folder: str, out: str | None = None,

@@ -34,7 +34,9 @@ def latest_version(spark: SparkSession, root: str) -> int:
     """Highest version written under ``root``, or -1 when there is none."""
     try:
         row = spark.read.parquet(root).agg(F.max("v").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return -1
     return -1 if row is None or row["v"] is None else int(row["v"])
 

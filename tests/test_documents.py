@@ -51,3 +51,10 @@ def test_type_model_held_out_accuracy(spark, data_root):
     hits = scored.where(F.col("predicted_tipo") == F.col("label")).count()
     assert n > 0 and hits / n >= 0.9
     assert pred.count() == read_table(spark, folder, "inbound_documents").select("document_id").distinct().count()
+
+
+def test_empty_label_does_not_take_the_next_line(spark):
+    # Made-up document text with an empty sender line.
+    rows = [("D1", "d.pdf", "Da:\nRif. ordine: PO-7\n")]
+    row = textintake.extract_order_fields(spark.createDataFrame(rows, "document_id string, file_name string, body_text string")).first()
+    assert "PO-7" not in str(row["cliente_raw"])

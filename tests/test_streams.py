@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import costs, outcomes, responses, validation
 from orderlake.operators.repair import validate_and_repair
+from orderlake.plans import streams
 from orderlake.plans.gold import customers_unique, products_unique
 from orderlake.sources.tables import read_table
 from orderlake.streaming import intake as intake_stream
@@ -63,3 +64,10 @@ def test_intake_stream_restart_matches_batch(spark, data_root, scratch):
     rep = validate_and_repair(orders, lines, cu, pu)
     expected = sorted(outcomes.intake_outcomes(routed, rep).collect())
     assert got == expected
+
+
+def test_stream_reads_tables_stored_as_folders(spark, data_root, scratch):
+    calls = read_table(spark, f"{data_root}/sf0.001", "agent_calls")
+    calls.repartition(3).write.parquet(f"{scratch}/agent_calls.parquet")
+    whole = sorted(streams.daily_token_cost_stream(spark, f"{data_root}/sf0.001").collect())
+    assert whole and sorted(streams.daily_token_cost_stream(spark, scratch).collect()) == whole

@@ -148,3 +148,13 @@ def test_intake_outcomes_and_queue(state):
     corrected = by_key([r for r in silver if r["table_name"] == "silver_correction"], "document_id")
     assert corrected["MAJOR5"]["status"] == "CORRECTED" and corrected["ZERO"]["status"] == "MANUAL"
     assert json.loads(corrected["MAJOR5"]["order_json"])["righe"][0]["prezzo_unitario"] == 10
+
+
+@pytest.mark.parametrize("qty, price", [(8001234567, 10.0), (2, 12345678901)])
+def test_very_large_numbers_do_not_fail_the_job(spark, qty, price):
+    # Made up: a barcode read as a quantity or a price.
+    raw = raw_answers(spark, [(1, "D1", order_answer(righe=[line(qty=qty, price=price)]))])
+    orders, lines = validation.order_state(responses.routed_latest(raw))
+    done = repair.validate_and_repair(orders, lines, customers(spark), products(spark))
+    assert [r.document_id for r in done.summary.collect()] == ["D1"]
+    assert done.final_lines.count() == 1
