@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import cut_lineage
+
 MONEY = "decimal(30,8)"
 
 
@@ -30,12 +32,24 @@ def _order_key():
     return F.struct("Origine_Dati", "Cliente_ID", "Numero_Ordine")
 
 
-def star_slice(fact: DataFrame, dim_p: DataFrame, dim_d: DataFrame) -> DataFrame:
+def _year():
+    """Year of a yyyymmdd date key."""
+    return (F.col("Data_ID") / 10000).cast("int")
+
+
+def _month():
+    return (F.col("Data_ID") / 100 % 100).cast("int")
+
+
+def _year_month():
+    """Date key as yyyy-MM, null for undated rows."""
+    return F.when(F.col("Data_ID").isNotNull(), F.format_string("%04d-%02d", _year(), _month()))
+
+
+def star_slice(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
     """Quantity, revenue and line count per (product category, year)."""
-    sliced = (
-        fact.join(dim_p.select("Codice_Articolo", "Categoria"), "Codice_Articolo", "left")
-        .join(dim_d.select("Data_ID", "Anno"), "Data_ID", "left")
-    )
+    sliced = fact.join(dim_p.select("Codice_Articolo", "Categoria"), "Codice_Articolo", "left").withColumn(
+        "Anno", _year())
     return sliced.groupBy("Categoria", "Anno").agg(
         F.sum(F.col("Quantita").cast(MONEY)).cast("double").alias("quantity"),
         _revenue().cast("double").alias("revenue"),
@@ -45,10 +59,11 @@ def star_slice(fact: DataFrame, dim_p: DataFrame, dim_d: DataFrame) -> DataFrame
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """Orders, customers, revenue and average order value, in one row."""
-    agg = fact.agg(
-        F.count_distinct(_order_key()).alias("orders"),
+    orders = fact.groupBy("Origine_Dati", "Cliente_ID", "Numero_Ordine").agg(_revenue().alias("_rev"))
+    agg = orders.agg(
+        F.count(F.lit(1)).alias("orders"),
         F.count_distinct("Cliente_ID").alias("customers"),
-        _revenue().alias("_rev"),
+        F.sum("_rev").alias("_rev"),
     )
     return agg.select(
         F.col("orders").cast("bigint"), F.col("customers").cast("bigint"),
@@ -77,12 +92,9 @@ def revenue_by_category(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
 
 def customer_concentration(fact: DataFrame, dim_c: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` customers by revenue with share and cumulative share of total revenue."""
-    total = fact.agg(_revenue()).scalar()
-    per = (
-        fact.where(F.col("Cliente_ID").isNotNull())
-        .groupBy("Cliente_ID").agg(_revenue().alias("_rev"))
-    )
-    top = per.orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc()).limit(n)
+    per = cut_lineage(fact.groupBy("Cliente_ID").agg(_revenue().alias("_rev")), "customer-revenue")
+    total = per.agg(F.sum("_rev")).scalar()
+    top = per.where(F.col("Cliente_ID").isNotNull()).orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc()).limit(n)
     ranked = top
     order = Window.orderBy(F.col("_rev").desc_nulls_last(), F.col("Cliente_ID").asc())
     share = _ratio(F.col("_rev"), total)
@@ -101,11 +113,10 @@ def customer_concentration(fact: DataFrame, dim_c: DataFrame, n: int = 5) -> Dat
     )
 
 
-def monthly_revenue(fact: DataFrame, dim_d: DataFrame) -> DataFrame:
+def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, orders and lines per calendar year-month; undated rows form the null month."""
     return (
-        fact.join(dim_d.select("Data_ID", "AnnoMese"), "Data_ID", "left")
-        .groupBy("AnnoMese")
+        fact.groupBy(_year_month().alias("AnnoMese"))
         .agg(F.coalesce(_revenue(), F.lit(0).cast(MONEY)).cast("double").alias("revenue"),
              F.count_distinct(_order_key()).cast("bigint").alias("orders"),
              F.count(F.lit(1)).alias("lines"))
@@ -115,8 +126,7 @@ def monthly_revenue(fact: DataFrame, dim_d: DataFrame) -> DataFrame:
 def seasonality(fact: DataFrame) -> DataFrame:
     """Revenue per calendar month over all years, years present, average per year and rank."""
     dated = fact.where(F.col("Data_ID").isNotNull()).select(
-        (F.col("Data_ID") / 100 % 100).cast("int").alias("NumeroMese"),
-        (F.col("Data_ID") / 10000).cast("int").alias("_year"), "Importo_Riga")
+        _month().alias("NumeroMese"), _year().alias("_year"), "Importo_Riga")
     per = dated.groupBy("NumeroMese").agg(
         _revenue().alias("_rev"), F.count_distinct("_year").alias("years"))
     return per.select(
@@ -130,10 +140,7 @@ def seasonality(fact: DataFrame) -> DataFrame:
 
 def approx_distinct_customers(history_fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact line count and HyperLogLog++ estimate of distinct customers per year-month."""
-    dated = history_fact.where(F.col("Data_ID").isNotNull()).withColumn(
-        "AnnoMese",
-        F.format_string("%04d-%02d", (F.col("Data_ID") / 10000).cast("int"),
-                        (F.col("Data_ID") / 100 % 100).cast("int")))
+    dated = history_fact.where(F.col("Data_ID").isNotNull()).withColumn("AnnoMese", _year_month())
     return dated.groupBy("AnnoMese").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("Cliente_ID", rsd).cast("bigint").alias("customers_approx"))

@@ -125,30 +125,67 @@ def normalise_name(c: Column, suffixes=config.LEGAL_SUFFIXES) -> Column:
     return F.trim(s)
 
 
-def _numbered_bigrams(df: DataFrame, key: str, norm: str) -> DataFrame:
-    """Bigrams of each string, numbered by occurrence so repeats count as a multiset.
+def _numbered_bigrams(names: DataFrame, bound: Fraction) -> DataFrame:
+    """Bigrams of each ``norm``, numbered by occurrence so repeats count as a multiset.
 
     The k-th occurrence of a bigram in a string becomes ``<bigram>#<k>``;
     numbering is done with array functions inside the row, without a shuffle.
+    Strings so short that a close partner may share no bigram also get an empty
+    one, which brings them together.
     """
-    n = F.length(F.col(norm))
-    grams = F.when(n >= 2, F.expr(f"transform(sequence(1, length({norm}) - 1), i -> substring({norm}, i, 2))"))
+    n = F.length("norm")
+    grams = F.when(n >= 2, F.expr("transform(sequence(1, length(norm) - 1), i -> substring(norm, i, 2))")).otherwise(
+        F.array().cast("array<string>"))
     numbered = F.transform(grams, lambda g, i: F.concat(
         g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")))
-    return df.select(key, "_sig", n.alias("_len"), F.explode(numbered).alias("_gram"))
+    short = n * (2 * bound.numerator - bound.denominator) <= bound.denominator
+    numbered = F.when(short, F.array_append(numbered, F.lit(""))).otherwise(numbered)
+    return names.select("norm", digit_runs(F.col("norm")).alias("_sig"), n.alias("_len"),
+                        F.explode(numbered).alias("_gram"))
 
 
-def _prefix_rows(numbered: DataFrame, key: str, freq: DataFrame, bound: Fraction) -> DataFrame:
+def _prefix_rows(numbered: DataFrame, freq: DataFrame, bound: Fraction) -> DataFrame:
     """Rarest bigrams of each string that any similar-enough partner must share.
 
     An edit changes at most two bigrams, so strings of length n within the bound
     share (2 * bound - 1) * n - 1 of them or more.
     """
     ranked = numbered.join(freq, "_gram", "left").withColumn("_f", F.coalesce(F.col("_f"), F.lit(0)))
-    rank = F.row_number().over(Window.partitionBy(key).orderBy("_f", "_gram"))
+    rank = F.row_number().over(Window.partitionBy("norm").orderBy("_f", "_gram"))
     keep = F.col("_len") - F.ceil(
         (F.col("_len") * (2 * bound.numerator - bound.denominator) - bound.denominator) / bound.denominator)
-    return ranked.withColumn("_r", rank).where(F.col("_r") <= keep).select(key, "_sig", "_gram")
+    return ranked.withColumn("_r", rank).where(F.col("_r") <= keep).select("norm", "_sig", "_gram")
+
+
+def close_names(names: DataFrame, masters: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (``norm``, ``candidate``, ``similarity``) of names that are close to a master name.
+
+    Both inputs have one column ``norm`` of distinct normalised names. Close names have the
+    same sequence of digit runs and a similarity (1 - edit distance / longer length) of at
+    least ``min_similarity``, which must be over 0.5. Equal names have similarity 1.
+    """
+    bound = Fraction(str(min_similarity))
+    if not Fraction(1, 2) < bound <= 1:
+        raise ValueError(f"min_similarity must be over 0.5 and at most 1, not {min_similarity}")
+    grams = _numbered_bigrams(masters, bound)
+    freq = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
+    master_prefix = _prefix_rows(grams, freq, bound).withColumnRenamed("norm", "candidate")
+    pairs = _prefix_rows(_numbered_bigrams(names, bound), freq, bound).join(
+        master_prefix, ["_sig", "_gram"]).select("norm", "candidate").distinct()
+    longer, distance = F.greatest(F.length("norm"), F.length("candidate")), F.levenshtein("norm", "candidate")
+    return (
+        pairs.withColumn("_longer", longer).withColumn("_d", distance)
+        .where((F.col("_longer") - F.col("_d")) * bound.denominator >= F.col("_longer") * bound.numerator)
+        .select("norm", "candidate", F.when(F.col("_longer") == 0, F.lit(1.0)).otherwise(
+            1 - F.col("_d") / F.greatest("_longer", F.lit(1))).alias("similarity")))
+
+
+def master_names(customers_unique: DataFrame) -> DataFrame:
+    """Distinct normalised master names: ``norm``, ``n_ids`` that bear it, and the last ``id`` and ``name``."""
+    return customers_unique.select(
+        "id", F.col("ragione_sociale").alias("name"), normalise_name(F.col("ragione_sociale")).alias("norm")
+    ).where(F.col("norm").isNotNull()).groupBy("norm").agg(
+        F.count(F.lit(1)).alias("n_ids"), F.max_by(F.struct("id", "name"), "id").alias("master"))
 
 
 def resolve_customers(orders: DataFrame, customers_unique: DataFrame,
@@ -156,57 +193,50 @@ def resolve_customers(orders: DataFrame, customers_unique: DataFrame,
     """Match each order's cliente_raw to one master id: EXACT, FUZZY, UNKNOWN or MISSING.
 
     ``orders`` has ``document_id`` and ``cliente_raw``. Output: document_id,
-    status, matched_customer_id, matched_customer_name, confidence.
+    status, matched_customer_id, matched_customer_name, confidence. Close names are
+    searched once per distinct name, however many orders bear it.
     """
-    bound = Fraction(str(min_similarity))
-    master = cut_lineage(customers_unique.select(
-        F.col("id").alias("_mid"), F.col("ragione_sociale").alias("_mname"),
-        normalise_name(F.col("ragione_sociale")).alias("_mnorm"),
-    ).withColumn("_sig", digit_runs(F.col("_mnorm"))), "customer-names")
-    by_norm = master.groupBy("_mnorm").agg(
-        F.count(F.lit(1)).alias("_n_exact"), F.max_by(F.struct("_mid", "_mname"), "_mid").alias("_exact"))
-
-    q = orders.select("document_id", "cliente_raw",
-                      normalise_name(F.col("cliente_raw")).alias("_qnorm")).withColumn(
-        "_missing", is_blank(F.col("cliente_raw")))
-    q = cut_lineage(q.join(by_norm, F.col("_qnorm") == F.col("_mnorm"), "left").drop("_mnorm"), "order-names")
-
-    fuzzy_q = q.where(~F.col("_missing") & F.col("_n_exact").isNull()).select(
-        "document_id", F.col("_qnorm").alias("_norm"), digit_runs(F.col("_qnorm")).alias("_sig"))
-    m_num = _numbered_bigrams(master.select("_mid", "_sig", F.col("_mnorm").alias("_norm")), "_mid", "_norm")
-    freq = m_num.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
-    m_pre = _prefix_rows(m_num, "_mid", freq, bound)
-    q_pre = _prefix_rows(_numbered_bigrams(fuzzy_q, "document_id", "_norm"), "document_id", freq, bound)
-    pairs = q_pre.join(m_pre, ["_sig", "_gram"]).select("document_id", "_mid").distinct()
-    scored = (
-        pairs.join(fuzzy_q.select("document_id", "_norm"), "document_id")
-        .join(master.select("_mid", "_mname", "_mnorm"), "_mid")
-        .withColumn("_longer", F.greatest(F.length("_norm"), F.length("_mnorm")))
-        .withColumn("_d", F.levenshtein(F.col("_norm"), F.col("_mnorm")))
-        .withColumn("_sim", 1 - F.col("_d") / F.col("_longer"))
-        .where((F.col("_longer") - F.col("_d")) * bound.denominator >= F.col("_longer") * bound.numerator)
-    )
-    best = scored.groupBy("document_id").agg(F.max("_sim").alias("_best"))
-    fuzzy = (
-        scored.join(best, "document_id").where(F.col("_sim") == F.col("_best"))
-        .groupBy("document_id", "_best")
-        .agg(F.count(F.lit(1)).alias("_ties"), F.max_by(F.struct("_mid", "_mname"), "_mid").alias("_fz"))
-        .where(F.col("_ties") == 1)
-        .select("document_id", "_best", "_fz")
-    )
-    res = q.join(fuzzy, "document_id", "left")
+    masters = cut_lineage(master_names(customers_unique), "customer-names")
+    named = cut_lineage(
+        orders.select("document_id", is_blank(F.col("cliente_raw")).alias("_missing"),
+                      normalise_name(F.col("cliente_raw")).alias("norm")).join(masters, "norm", "left"), "order-names")
+    unmatched = named.where(~F.col("_missing") & F.col("n_ids").isNull()).select("norm").distinct()
+    found = close_names(unmatched, masters.select("norm"), min_similarity).join(
+        masters.select(F.col("norm").alias("candidate"), F.col("n_ids").alias("_n"), F.col("master").alias("_m")),
+        "candidate")
+    best = (
+        found.groupBy("norm", "similarity").agg(F.sum("_n").alias("_ties"), F.max("_m").alias("_close"))
+        .groupBy("norm").agg(F.max_by(F.struct("similarity", "_ties", "_close"), "similarity").alias("_best"))
+        .where(F.col("_best._ties") == 1).select("norm", "_best"))
     status = (
         F.when(F.col("_missing"), F.lit("MISSING"))
-        .when(F.col("_n_exact") == 1, F.lit("EXACT"))
-        .when(F.col("_fz").isNotNull(), F.lit("FUZZY"))
-        .otherwise(F.lit("UNKNOWN"))
-    )
-    return res.select(
-        "document_id", status.alias("status"),
-        F.when(status == "EXACT", F.col("_exact._mid")).when(status == "FUZZY", F.col("_fz._mid"))
-        .alias("matched_customer_id"),
-        F.when(status == "EXACT", F.col("_exact._mname")).when(status == "FUZZY", F.col("_fz._mname"))
-        .alias("matched_customer_name"),
-        F.when(status == "EXACT", F.lit(1.0)).when(status == "FUZZY", F.col("_best"))
-        .cast("double").alias("confidence"),
-    )
+        .when(F.col("n_ids") == 1, F.lit("EXACT"))
+        .when(F.col("n_ids").isNull() & F.col("_best").isNotNull(), F.lit("FUZZY"))
+        .otherwise(F.lit("UNKNOWN")))
+    match = F.when(F.col("status") == "EXACT", F.col("master")).when(F.col("status") == "FUZZY", F.col("_best._close"))
+    return named.join(best, "norm", "left").withColumn("status", status).select(
+        "document_id", "status",
+        match["id"].alias("matched_customer_id"), match["name"].alias("matched_customer_name"),
+        F.when(F.col("status") == "EXACT", F.lit(1.0)).when(F.col("status") == "FUZZY", F.col("_best.similarity"))
+        .alias("confidence"))
+
+
+def customer_candidates(orders: DataFrame, customers_unique: DataFrame,
+                        min_similarity: float = config.CUSTOMER_SIMILARITY) -> DataFrame:
+    """Master names close to the name that each order states, to audit close-name matches.
+
+    One row per order and distinct normalised master name (``candidato``) with its
+    ``similarity``, the number of master ids that bear it, and whether the order was
+    matched to one of them. Orders without a customer name have no rows.
+    """
+    masters = cut_lineage(master_names(customers_unique), "customer-names")
+    named = orders.where(~is_blank(F.col("cliente_raw"))).select(
+        "document_id", normalise_name(F.col("cliente_raw")).alias("norm"))
+    close = close_names(named.select("norm").distinct(), masters.select("norm"), min_similarity)
+    chosen = resolve_customers(orders, customers_unique).select(
+        "document_id", normalise_name(F.col("matched_customer_name")).alias("_matched"))
+    return (
+        named.join(close, "norm").join(masters.select(F.col("norm").alias("candidate"), "n_ids"), "candidate")
+        .join(chosen, "document_id", "left")
+        .select("document_id", F.col("norm").alias("cliente"), F.col("candidate").alias("candidato"), "similarity",
+                "n_ids", F.col("candidate").eqNullSafe(F.col("_matched")).alias("matched")))

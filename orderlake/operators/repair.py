@@ -242,6 +242,7 @@ class RepairOutcome:
     final_reports: DataFrame    # order reports of the last validation
     last_correctability: DataFrame  # document_id, correggibile, motivo (last decision)
     first_log: DataFrame        # correction_log of the first repair
+    decisions: DataFrame        # document_id, tentativo, correggibile, motivo (every decision)
 
 
 def _replace(base: DataFrame, newer: DataFrame) -> DataFrame:
@@ -266,6 +267,9 @@ def validate_and_repair(orders: DataFrame, lines: DataFrame, customers_unique: D
     final_orders, final_lines, final_reports = orders, lines, reports0
     attempts = reports0.select("document_id", F.lit(0).alias("attempts"))
     decisions = None
+    every_decision = reports0.limit(0).select(
+        "document_id", F.lit(0).alias("tentativo"), F.lit(None).cast("boolean").alias("correggibile"),
+        F.lit(None).cast("string").alias("motivo"))
     first_log = None
     current = v0
     for attempt in range(1, max_attempts + 1):
@@ -288,6 +292,8 @@ def validate_and_repair(orders: DataFrame, lines: DataFrame, customers_unique: D
                 "document_id", F.lit(attempt).alias("tentativo"), F.lit(True).alias("has_correction"),
                 "correggibile",
                 F.when(F.col("correggibile"), F.col("validation_status")).alias("validation_status")))
+        every_decision = every_decision.unionByName(
+            corr.select("document_id", F.lit(attempt).alias("tentativo"), "correggibile", "motivo"))
         decisions = corr if decisions is None else _replace(decisions, corr)
         repaired_ids = corr.where(F.col("correggibile")).select("document_id")
         attempts = attempts.join(repaired_ids.withColumn("_inc", F.lit(1)), "document_id", "left").select(
@@ -312,4 +318,5 @@ def validate_and_repair(orders: DataFrame, lines: DataFrame, customers_unique: D
         .select("document_id", "first_status", "final_status", F.col("attempts").cast("int"),
                 "correggibile", F.col("lines_final").cast("int"))
     )
-    return RepairOutcome(v0, summary, history, final_orders, final_lines, final_reports, decisions, first_log)
+    return RepairOutcome(v0, summary, history, final_orders, final_lines, final_reports, decisions, first_log,
+                         every_decision)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake import config
 from orderlake.operators import analytics, warehouse
+from orderlake.session import cut_lineage
 from orderlake.sources import masters
 from orderlake.sources.tables import read_table, read_table_in_order
 
@@ -103,14 +104,13 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
+    f = cut_lineage(fact(spark, folder), "fact")
     return warehouse.quality_counts(f, dim_customers(spark, folder), dim_products(spark, folder),
                                     warehouse.dim_dates(f))
 
 
 def star_slice(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return analytics.star_slice(f, dim_products(spark, folder), warehouse.dim_dates(f))
+    return analytics.star_slice(fact(spark, folder), dim_products(spark, folder))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +126,7 @@ def customer_concentration(spark: SparkSession, folder: str, n: int = 5) -> Data
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return analytics.monthly_revenue(f, warehouse.dim_dates(f))
+    return analytics.monthly_revenue(fact(spark, folder))
 
 
 def seasonality(spark: SparkSession, folder: str) -> DataFrame:

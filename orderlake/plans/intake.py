@@ -83,6 +83,13 @@ def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
                                       customers_unique(spark, folder))
 
 
+def customer_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Master names close to each order's customer name, with their similarities."""
+    orders = routed(spark, folder).where(F.col("route") == "ordine")
+    return matching.customer_candidates(orders.select("document_id", "cliente_raw"),
+                                        customers_unique(spark, folder))
+
+
 # ---------------------------------------------------------------- validation
 
 def check_vat(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,6 +187,11 @@ def attempt_history(spark: SparkSession, folder: str) -> DataFrame:
     return order_repairs(spark, folder).history
 
 
+def correctability_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repair attempt's decision: whether the order could be corrected, and what blocked it."""
+    return order_repairs(spark, folder).decisions
+
+
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.review_queue(routed(spark, folder), order_repairs(spark, folder))
 

@@ -106,6 +106,10 @@ def test_repair_loop_outcomes(state):
     decisions = by_key(out.last_correctability.collect(), "document_id")
     assert decisions["ZERO"]["motivo"] == "QTY_INVALID"
     assert decisions["NOBODY"]["motivo"] == "CUSTOMER_UNKNOWN"
+    every = by_key(out.decisions.collect(), "document_id", "tentativo")
+    assert every["ZERO", 1]["motivo"] == "QTY_INVALID" and ("ZERO", 2) not in every
+    assert every["MAJOR5", 1]["correggibile"] and every["MAJOR5", 1]["motivo"] is None
+    assert {d for d, n in every if n == 1} == {d for d, (_, status) in ORDERS.items() if status == "INVALID"}
     history = out.history.where(F.col("document_id") == "ZERO").orderBy("tentativo").collect()
     assert [(h["tentativo"], h["has_correction"], h["correggibile"], h["validation_status"]) for h in history] == [
         (0, False, None, "INVALID"), (1, True, False, None)]

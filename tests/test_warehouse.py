@@ -139,9 +139,9 @@ def test_fact_orders_priority_and_measures(spark):
     assert [(r["position"], r["Cliente_ID"]) for r in top.collect()] == [(1, "C1")]
     season = by_key(analytics.seasonality(fact).collect(), "NumeroMese")
     assert season[3]["years"] == 2 and season[3]["rank"] == 1
-    monthly = by_key(analytics.monthly_revenue(fact, dim_d).collect(), "AnnoMese")
+    monthly = by_key(analytics.monthly_revenue(fact).collect(), "AnnoMese")
     assert monthly[None]["lines"] == 1 and monthly["2024-07"]["revenue"] == 0.0
-    slices = analytics.star_slice(fact, dim_p, dim_d).collect()
+    slices = analytics.star_slice(fact, dim_p).collect()
     assert abs(sum(r["revenue"] or 0 for r in slices) - total) < 1e-9
     counts = warehouse.quality_counts(fact, warehouse.dim_customers(unique_customers(customers(spark))),
                                       dim_p, dim_d).first()
