@@ -16,6 +16,9 @@ from orderlake.functions.text import strip_ws
 # A plain decimal number written as text: optional minus, digits, optional '.' and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
+# Holds quantities, prices and amounts of order lines; a product of two such numbers fits a decimal too.
+NUMBER = "decimal(24,9)"
+
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -47,23 +50,17 @@ def is_json_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def variant_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
+def is_number(v: Column) -> Column:
+    """Whether a variant is a JSON number, or a string holding a plain decimal, of any size."""
+    kind = F.schema_of_variant(v)
+    text = (kind == "STRING") & F.variant_get(v, "$", "string").rlike(PLAIN_DECIMAL)
+    return F.coalesce(text | kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL"), F.lit(False))
 
-def json_number(v: Column, dtype: str = "decimal(18,6)") -> Column:
-    """Numeric value of a variant: a JSON number, or a string holding a plain decimal.
 
-    Anything else (other strings, booleans, objects, arrays, null) gives null.
-    """
-    kind = F.schema_of_variant(v)
-    as_text = F.variant_get(v, "$", "string")
-    return (
-        F.when(kind == "STRING",
-               F.when(as_text.rlike(PLAIN_DECIMAL), as_text.try_cast(dtype)))
-        .when(kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL"),
-              F.try_variant_get(v, "$", dtype))
-    )
+def json_number(v: Column, dtype: str = NUMBER) -> Column:
+    """Value of a variant that ``is_number``; null for others and for numbers that ``dtype`` can't hold."""
+    return F.when(is_number(v), F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string").try_cast(
+        dtype)).otherwise(F.try_variant_get(v, "$", dtype)))
 
 
 def number_variant(value: Column) -> Column:

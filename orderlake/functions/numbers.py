@@ -6,15 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_up(c: Column, scale: int, dtype: str) -> Column:
-    """Round a decimal half away from zero and cast to ``dtype``.
-
-    Spark's ``round`` on decimals rounds half up (away from zero), unlike the
-    banker's rounding some engines use.
-    """
-    return F.round(c, scale).cast(dtype)
-
-
 def plain_decimal_text(c: Column) -> Column:
     """Decimal as text in plain notation without trailing zeros (``12.50`` -> ``12.5``)."""
     s = c.cast("decimal(38,10)").cast("string")
@@ -29,6 +20,10 @@ def euro(c: Column, missing: str = "N/D") -> Column:
     return F.when(c.isNull(), F.lit(missing)).otherwise(F.concat(F.lit("€"), plain))
 
 
-def two_decimals(c: Column) -> Column:
-    """Decimal text with exactly two decimals, half away from zero, no grouping."""
-    return F.regexp_replace(F.format_number(F.round(c.cast("decimal(38,10)"), 2), 2), ",", "")
+def plain_double_text(c: Column) -> Column:
+    """Double as text that reads back as the same double: plain notation where 18 decimals hold it."""
+    shortest = c.cast("string")
+    wide = shortest.try_cast("decimal(38,18)")
+    return (F.when(c == 0, F.lit("0"))
+            .when(wide.cast("double") == c, F.regexp_replace(wide.cast("string"), r"\.?0+$", ""))
+            .otherwise(shortest))

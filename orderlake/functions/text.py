@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake import config
-
 WS = "[ \\t\\r\\n]"
 
 
@@ -30,18 +28,6 @@ def collapse_spaces(c: Column) -> Column:
     return F.when(out != "", out)
 
 
-def normalise_company(c: Column, suffixes=config.LEGAL_SUFFIXES) -> Column:
-    """Company name key: lower-case, no dots, other symbols as spaces, no legal suffix."""
-    s = F.lower(c)
-    s = F.regexp_replace(s, r"\.", "")
-    s = F.regexp_replace(s, r"[^\p{L}\p{Nd}]+", " ")
-    s = F.trim(F.regexp_replace(s, " +", " "))
-    pattern = " (" + "|".join(suffixes) + ")$"
-    s = F.regexp_replace(s, pattern, "")
-    # A name made only of the suffix word keeps it.
-    return s
-
-
 def digit_runs(c: Column) -> Column:
     """Sequence of digit runs in the text, as one comparable string."""
     return F.array_join(F.regexp_extract_all(c, F.lit(r"(\p{Nd}+)"), 1), ",")

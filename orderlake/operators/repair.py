@@ -69,7 +69,7 @@ def correctability(v: Validation, quantities: DataFrame) -> DataFrame:
     facts = v.facts.join(quantities.select("document_id", "line_number",
                                            F.lit(True).alias("_qty_found")),
                          ["document_id", "line_number"], "left")
-    qty_bad = F.col("_quantita_present") & F.col("_quantita_num").isNull()
+    qty_bad = F.col("_quantita_invalid")
 
     def blocking(x: Column) -> Column:
         fixable = (

@@ -105,7 +105,8 @@ def line_facts(lines: DataFrame, products_unique: DataFrame,
     )
     for f in NUMERIC_FIELDS:
         df = (df.withColumn(f"_{f}_num", jsonx.json_number(F.col(f)))
-              .withColumn(f"_{f}_present", ~jsonx.is_json_null(F.col(f))))
+              .withColumn(f"_{f}_present", ~jsonx.is_json_null(F.col(f)))
+              .withColumn(f"_{f}_invalid", ~jsonx.is_json_null(F.col(f)) & ~jsonx.is_number(F.col(f))))
     # A later line repeating an earlier line's known code and quantity; the
     # window holds one order's lines, which all came from one answer text.
     keyed = F.col("_known") & F.col("_quantita_num").isNotNull()
@@ -117,7 +118,7 @@ def line_facts(lines: DataFrame, products_unique: DataFrame,
     not_empty = ~F.col("_empty")
     invalid = F.lit(False)
     for f in NUMERIC_FIELDS:
-        invalid = invalid | (F.col(f"_{f}_present") & F.col(f"_{f}_num").isNull())
+        invalid = invalid | F.col(f"_{f}_invalid")
     mismatch = (q.isNotNull() & p.isNotNull() & a.isNotNull()
                 & (F.abs(a - expected_amount(q, p)) > F.lit(tolerance).cast("decimal(10,4)")))
     doc_u, cat_u = _unit_key(F.col("unita")), _unit_key(F.col("_cat_unit"))
@@ -129,7 +130,7 @@ def line_facts(lines: DataFrame, products_unique: DataFrame,
         (F.col("_known") & (doc_u.isNull() | ~doc_u.eqNullSafe(cat_u)), lit("UNIT_MISMATCH"), lit("WARNING")),
         (not_empty & ~F.col("_quantita_present"), lit("QTY_MISSING"), lit("ERROR")),
         (not_empty & invalid, lit("NUMBER_INVALID"), lit("ERROR")),
-        (not_empty & q.isNotNull() & (q <= 0), lit("QTY_INVALID"), lit("ERROR")),
+        (not_empty & (jsonx.json_number(F.col("quantita"), "double") <= 0), lit("QTY_INVALID"), lit("ERROR")),
         (not_empty & mismatch, lit("AMOUNT_MISMATCH"), lit("ERROR")),
         (F.col("_known") & p.isNotNull() & pissue.isNotNull(), pissue,
          F.when(pissue == "PRICE_MINOR", lit("WARNING")).otherwise(lit("ERROR"))),

@@ -220,9 +220,9 @@ def fact_from_documents(accepted: DataFrame, customers_unique: DataFrame,
         cust_id.alias("Cliente_ID"),
         jsonx.text_field(ln, "codice").alias("Codice_Articolo"),
         F.when(desc_raw.isNull() | (desc_raw == ""), desc).otherwise(desc_raw).alias("Descrizione_Riga"),
-        jsonx.json_number(jsonx.field(ln, "quantita")).cast("double").alias("Quantita"),
-        jsonx.json_number(jsonx.field(ln, "prezzo_unitario")).cast("double").alias("Prezzo_Unitario"),
-        jsonx.json_number(jsonx.field(ln, "importo")).cast("double").alias("Importo_Riga"),
+        jsonx.json_number(jsonx.field(ln, "quantita"), "double").alias("Quantita"),
+        jsonx.json_number(jsonx.field(ln, "prezzo_unitario"), "double").alias("Prezzo_Unitario"),
+        jsonx.json_number(jsonx.field(ln, "importo"), "double").alias("Importo_Riga"),
         F.coalesce(F.col("_status"), F.lit("VALID")).alias("Stato_Validazione"),
         F.lit(config.DOCUMENT_ORIGIN).alias("Origine_Dati"),
         F.lit(run_ts).alias("Data_Elaborazione"),

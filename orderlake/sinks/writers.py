@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.names import sanitize_columns
-from orderlake.functions.numbers import plain_decimal_text
+from orderlake.functions.numbers import plain_double_text
 
 BOM = "\ufeff"
 CSV_OPTIONS = {
@@ -60,7 +60,7 @@ def _as_text(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
     t = field.dataType
     if isinstance(t, (T.DoubleType, T.FloatType)):
-        return plain_decimal_text(c.cast("decimal(38,17)"))
+        return plain_double_text(c.cast("double"))
     if isinstance(t, T.DecimalType):
         return c.cast("string")
     if isinstance(t, T.DateType):

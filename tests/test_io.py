@@ -80,3 +80,12 @@ def test_read_document_files_glob(spark, scratch):
     assert set(rows) == {"D1", "D2"}
     assert rows["D2"]["file_name"] == "b.pdf" and rows["D2"]["content"].decode("utf-8") == "dùe"
     assert rows["D2"]["n_bytes"] == len("dùe".encode("utf-8"))
+
+
+def test_service_csv_keeps_any_double(spark, scratch):
+    values = [1 / 3, 0.1 + 0.2, 1e-30, -2.5e-7, 1.7976931348623157e308, 12345678901.25, 1e22, 100.0, 0.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, v double")
+    path = os.path.join(scratch, "doubles")
+    writers.write_service_csv(df, path)
+    back = writers.read_service_csv(spark, path, df.schema)
+    assert [r["v"] for r in back.orderBy("n").collect()] == values

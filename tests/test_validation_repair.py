@@ -162,3 +162,15 @@ def test_very_large_numbers_do_not_fail_the_job(spark, qty, price):
     done = repair.validate_and_repair(orders, lines, customers(spark), products(spark))
     assert [r.document_id for r in done.summary.collect()] == ["D1"]
     assert done.final_lines.count() == 1
+
+
+def test_numbers_of_any_size_are_numeric(spark):
+    # Made up: a barcode read as a quantity, a very small quantity, and numbers beyond every decimal.
+    righe = [line(qty=8001234567890, price=10.0, amount=80012345678900.0), line(qty="0.0000004", price=10.0, amount=0),
+             line(qty="9" * 60, price=10.0), line(qty="-" + "9" * 60, price=10.0), line(qty="12e3", price=10.0)]
+    raw = raw_answers(spark, [(1, "D1", order_answer(righe=righe))])
+    _, lines = validation.order_state(responses.routed_latest(raw))
+    from orderlake.sources.masters import unique_products
+    facts = validation.line_facts(lines, unique_products(products(spark)))
+    got = {(r["line_number"], r["issue"]) for r in validation.check_numbers(facts).collect()}
+    assert got == {(4, "QTY_INVALID"), (5, "NUMBER_INVALID")}
