@@ -35,6 +35,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "order
     return spark
 
 
+#: Folders of the intermediate tables that this process wrote and hasn't removed.
+_intermediate: list[str] = []
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
@@ -74,4 +78,19 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _intermediate.append(path)
     return spark.read.parquet(path)
+
+
+def remove_intermediate(spark: SparkSession) -> int:
+    """Remove the intermediate tables that this process wrote, and return their number.
+
+    Call it once the results of the jobs so far have been read or written: results that
+    haven't been can't be computed afterwards.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    n = len(_intermediate)
+    while _intermediate:
+        path = hadoop.Path(_intermediate.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return n
