@@ -28,15 +28,22 @@ def _field(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
+def product_line() -> Column:
+    """A catalog row as a line of text, fields as stored."""
+    return F.concat_ws(" | ", _field("codice"), _field("descrizione"), _field("categoria"), _field("unita_misura"),
+                       F.coalesce(F.col("prezzo_listino").cast("decimal(18,4)").cast("string"), F.lit("")))
+
+
+def customer_line() -> Column:
+    """A customer row as a line of text, fields as stored."""
+    return F.concat_ws(" | ", _field("id"), _field("ragione_sociale"), _field("partita_iva"), _field("citta"),
+                       _field("email"))
+
+
 def master_context(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Two rows, 'catalogo' and 'clienti': sorted pipe-separated lines joined by newlines."""
-    cat_line = F.concat_ws(" | ", _field("codice"), _field("descrizione"), _field("categoria"),
-                           _field("unita_misura"),
-                           F.coalesce(F.col("prezzo_listino").cast("decimal(18,4)").cast("string"), F.lit("")))
-    cli_line = F.concat_ws(" | ", _field("id"), _field("ragione_sociale"), _field("partita_iva"),
-                           _field("citta"), _field("email"))
-    lines = (products.select(F.lit("catalogo").alias("kind"), cat_line.alias("line"))
-             .unionByName(customers.select(F.lit("clienti").alias("kind"), cli_line.alias("line"))))
+    lines = (products.select(F.lit("catalogo").alias("kind"), product_line().alias("line"))
+             .unionByName(customers.select(F.lit("clienti").alias("kind"), customer_line().alias("line"))))
     return lines.groupBy("kind").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY line)").alias("context"))
@@ -53,20 +60,24 @@ def model_requests(files: DataFrame, context: DataFrame) -> DataFrame:
     return files.select("document_id", "file_name", uri.alias("data_uri"), size.alias("context_chars"))
 
 
-def batch_extract(requests: DataFrame, extract: Callable[[str, str, str], dict],
+def batch_extract(requests: DataFrame, extract: Callable[..., dict],
                   partitions: int | None = None) -> DataFrame:
     """Call ``extract(document_id, file_name, data_uri)`` for every request, in parallel tasks.
 
+    Requests with a ``context`` column (the master rows that the document may concern, see
+    ``operators.context``) pass it as a fourth argument.
     ``extract`` returns a dict with ``raw_text``, ``input_tokens`` and
     ``output_tokens``. An exception becomes the row's ``error`` instead of
     failing the job.
     """
+    arguments = ["document_id", "file_name", "data_uri"] + ["context"] * ("context" in requests.columns)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for doc, name, uri in zip(pdf["document_id"], pdf["file_name"], pdf["data_uri"]):
+            for doc, name, *rest in pdf[arguments].itertuples(index=False):
                 try:
-                    r = extract(doc, name, uri)
+                    r = extract(doc, name, *rest)
                     out.append((doc, name, r.get("raw_text"), r.get("input_tokens"), r.get("output_tokens"), None))
                 except Exception as err:
                     out.append((doc, name, None, None, None, f"{type(err).__name__}: {err}"))
@@ -74,7 +85,7 @@ def batch_extract(requests: DataFrame, extract: Callable[[str, str, str], dict],
                                              "output_tokens", "error"]).astype(
                 {"input_tokens": "Int64", "output_tokens": "Int64"})
 
-    src = requests.select("document_id", "file_name", "data_uri")
+    src = requests.select(*arguments)
     if partitions:
         src = src.repartition(partitions, "document_id")
     return src.mapInPandas(run, EXTRACT_SCHEMA)

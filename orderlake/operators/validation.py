@@ -150,11 +150,20 @@ def _vat(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"\s+", ""))
 
 
+def stated_issues(orders: DataFrame) -> DataFrame:
+    """Order rows with the issues that their own fields show, without looking at the masters."""
+    return orders.withColumn("_order_issues", _issues_array([
+        (is_blank(F.col("cliente_raw")), F.lit("CUSTOMER_MISSING"), F.lit("ERROR")),
+        (iso_date(F.col("data_ordine")).isNull(), F.lit("DATE_INVALID"), F.lit("WARNING")),
+        (F.col("n_lines") == 0, F.lit("LINE_EMPTY"), F.lit("WARNING")),
+    ]))
+
+
 def order_facts(orders: DataFrame, customers: DataFrame, customers_unique: DataFrame) -> DataFrame:
     """Order rows with the customer match, VAT comparison and the array of order-level issues."""
     master = customers_unique.select(F.col("id").alias("_vat_id"), F.col("partita_iva").alias("_master_vat"))
     df = (
-        orders.join(customers, "document_id", "left")
+        stated_issues(orders).withColumnRenamed("_order_issues", "_stated").join(customers, "document_id", "left")
         .join(master, F.col("matched_customer_id") == F.col("_vat_id"), "left")
     )
     resolved = F.col("status").isin("EXACT", "FUZZY")
@@ -164,14 +173,11 @@ def order_facts(orders: DataFrame, customers: DataFrame, customers_unique: DataF
           .withColumn("_vat_master", _vat(F.col("_master_vat"))))
     lit = F.lit
     cands = [
-        (is_blank(F.col("cliente_raw")), lit("CUSTOMER_MISSING"), lit("ERROR")),
         (F.col("status") == "UNKNOWN", lit("CUSTOMER_UNKNOWN"), lit("ERROR")),
         (F.col("status") == "FUZZY", lit("CUSTOMER_FUZZY"), lit("INFO")),
         (F.col("_vat_checked") & (F.col("_vat_doc") != F.col("_vat_master")), lit("VAT_MISMATCH"), lit("ERROR")),
-        (iso_date(F.col("data_ordine")).isNull(), lit("DATE_INVALID"), lit("WARNING")),
-        (F.col("n_lines") == 0, lit("LINE_EMPTY"), lit("WARNING")),
     ]
-    return df.withColumn("_order_issues", _issues_array(cands))
+    return df.withColumn("_order_issues", F.concat("_stated", _issues_array(cands))).drop("_stated")
 
 
 # ---------------------------------------------------------------- checks

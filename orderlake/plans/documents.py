@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import extraction, responses, textintake, typemodel
-from orderlake.plans.gold import products_unique
+from orderlake.operators import context, extraction, responses, textintake, typemodel
+from orderlake.plans.gold import customers_unique, products_unique
 from orderlake.plans.intake import raw_answers
 from orderlake.sources.tables import read_table
 
@@ -41,6 +41,12 @@ def document_type_model(spark: SparkSession, folder: str) -> DataFrame:
     return typemodel.document_type_model(inbound(spark, folder), labels, held_out)
 
 
+def document_context(spark: SparkSession, folder: str) -> DataFrame:
+    """The master rows that each document may concern, for its extraction call."""
+    return context.document_context(inbound(spark, folder), customers_unique(spark, folder),
+                                    products_unique(spark, folder))
+
+
 def master_context(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog and customer master rendered as the text blocks handed to a model."""
     return extraction.master_context(read_table(spark, folder, "customer_master"),

@@ -22,8 +22,13 @@ from orderlake.plans import gold
 from orderlake.plans.intake import priced_lines, routed
 from orderlake.session import cut_lineage, output_root
 from orderlake.sinks import writers
-from orderlake.sources.history import missing_path
-from orderlake.sources.tables import read_table, read_table_in_order
+from orderlake.sources.tables import missing_path, read_silver, read_table, read_table_in_order
+
+#: Columns of the Silver tables that differ in name from the rows of ``outcomes.silver_tables``.
+SILVER_TABLES = {
+    "silver_validation": {"status": "validation_status"},
+    "silver_correction": {"status": "correction_status", "order_json": "corrected_order_json"},
+}
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -49,8 +54,9 @@ def _optional_table(spark: SparkSession, folder: str, name: str, schema, ordered
 class GoldBuild:
     """The star schema over one folder of inputs, each part computed once."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_ts: str = config.DEFAULT_RUN_TS):
-        self.spark, self.folder, self.run_ts = spark, folder, run_ts
+    def __init__(self, spark: SparkSession, folder: str, run_ts: str = config.DEFAULT_RUN_TS,
+                 silver: tuple[DataFrame, DataFrame] | None = None):
+        self.spark, self.folder, self.run_ts, self.silver = spark, folder, run_ts, silver
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -62,6 +68,8 @@ class GoldBuild:
 
     @cached_property
     def accepted(self) -> DataFrame:
+        if self.silver:
+            return warehouse.accepted_orders(*self.silver)
         return gold.accepted(self.spark, self.folder)
 
     @cached_property
@@ -161,6 +169,45 @@ class IntakeRun:
         return outcomes.intake_outcomes(self.routed, self.repairs)
 
 
+def _write_silver(run: IntakeRun, target: str) -> DataFrame:
+    silver = cut_lineage(outcomes.silver_tables(run.repairs), "silver")
+    for table in SILVER_TABLES:
+        writers.write_table(silver.where(F.col("table_name") == table).drop("table_name"), f"{target}/{table}")
+    return silver
+
+
+def silver_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the intake's two Silver tables; returns their rows, ``table_name`` telling which."""
+    return _write_silver(IntakeRun(spark, folder), _out(spark, out, "silver"))
+
+
+def documents_to_gold(spark: SparkSession, folder: str, out: str | None = None, database: str = "default",
+                      run_ts: str = config.DEFAULT_RUN_TS,
+                      earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """From model answers to the star schema, all as catalog tables; returns the fact rows.
+
+    The orders of this run replace their rows in the Silver tables of earlier runs
+    (``earlier``: validation and correction; by default the folder's). The new Silver tables, the
+    four Gold tables and the orders that couldn't be read (``fact_rejects``) are saved in
+    ``database``, each replacing its former contents.
+    """
+    target = _out(spark, out, "catalog")
+    earlier = earlier or tuple(read_table(spark, folder, name) for name in SILVER_TABLES)
+    rows = cut_lineage(outcomes.silver_tables(IntakeRun(spark, folder).repairs), "silver")
+    answered = read_table(spark, folder, "raw_extractions").select("document_id").distinct()
+    renewed = {}
+    for (name, names), before in zip(SILVER_TABLES.items(), earlier):
+        new = rows.where(F.col("table_name") == name).withColumnsRenamed(names).drop("table_name")
+        kept = before.join(answered, "document_id", "left_anti").select(*new.columns)
+        renewed[name] = cut_lineage(kept.unionByName(new), name)  # ``before`` may be the table to replace
+    for name, df in renewed.items():
+        writers.save_table(df, f"{database}.{name}", f"{target}/{name}")
+    build = GoldBuild(spark, folder, run_ts, read_silver(spark, *[f"{database}.{name}" for name in SILVER_TABLES]))
+    for name, df in {**build.tables, "fact_rejects": build.rejects}.items():
+        writers.save_table(df, f"{database}.{name}", f"{target}/{name}")
+    return spark.read.table(f"{database}.{config.FACT_TABLE}")
+
+
 def _erp_file_frame(run: IntakeRun, run_ts: str) -> DataFrame:
     rows = outcomes.erp_rows(run.repairs, run.customers, run.products, run_ts)
     stamp = datetime.strptime(run_ts, "%Y-%m-%d %H:%M:%S").strftime("%Y%m%d_%H%M%S")
@@ -225,9 +272,7 @@ def order_intake_batch(spark: SparkSession, folder: str, out: str | None = None,
     """
     target = _out(spark, out, "intake")
     run = IntakeRun(spark, folder)
-    silver = cut_lineage(outcomes.silver_tables(run.repairs), "silver")
-    for table in ("silver_validation", "silver_correction"):
-        writers.write_table(silver.where(F.col("table_name") == table).drop("table_name"), f"{target}/{table}")
+    _write_silver(run, target)
     writers.write_table(outcomes.review_queue(run.routed, run.repairs, run.max_attempts), f"{target}/review_queue")
     _write_erp(run, f"{target}/erp", run_ts)
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]

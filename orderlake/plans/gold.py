@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import config
-from orderlake.operators import analytics, warehouse
+from orderlake.operators import analytics, forecast, warehouse
 from orderlake.session import cut_lineage
 from orderlake.sources import masters
 from orderlake.sources.tables import read_table, read_table_in_order
@@ -133,6 +133,11 @@ def seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.seasonality(fact(spark, folder))
 
 
+def demand_forecast(spark: SparkSession, folder: str, last_month: str = "2024-12") -> DataFrame:
+    """Expected monthly quantity of each product in the year after ``last_month``."""
+    return forecast.demand_forecast(fact(spark, folder), products_unique(spark, folder), last_month)
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_customers(history_fact(spark, folder))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import config
-from orderlake.operators import costs, matching, outbox, outcomes, repair, responses, validation
+from orderlake.operators import audit, costs, matching, outbox, outcomes, repair, responses, validation
 from orderlake.plans.gold import customers_unique, products_unique
 from orderlake.session import cut_lineage
 from orderlake.sources.tables import read_table
@@ -114,16 +114,16 @@ def check_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     v = order_validation(spark, folder)
-    return validation.check_required(v.order_facts, v.facts)
+    return validation.check_required(validation.stated_issues(v.orders), v.facts)
 
 
 def check_line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     v = order_validation(spark, folder)
-    return validation.check_line_duplicates(v.order_facts, v.facts)
+    return validation.check_line_duplicates(validation.stated_issues(v.orders), v.facts)
 
 
 def check_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.check_dates(order_validation(spark, folder).order_facts)
+    return validation.check_dates(validation.stated_issues(order_validation(spark, folder).orders))
 
 
 def line_validations(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +140,12 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def extraction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines of the documents' text that the extraction lost or read with another quantity."""
+    return audit.extraction_audit(routed(spark, folder), read_table(spark, folder, "inbound_documents"),
+                                  products_unique(spark, folder))
+
+
 # ---------------------------------------------------------------- repair
 
 def order_repairs(spark: SparkSession, folder: str,
@@ -196,10 +202,6 @@ def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.review_queue(routed(spark, folder), order_repairs(spark, folder))
 
 
-def silver_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return outcomes.silver_tables(order_repairs(spark, folder))
-
-
 def auto_approval_rate(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.auto_approval_rate(order_repairs(spark, folder).summary)
 

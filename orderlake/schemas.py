@@ -56,6 +56,16 @@ AGENT_CALL_SCHEMA = T.StructType([
     T.StructField("called_at", T.TimestampType()),
 ])
 
+#: Tables that are read with an explicit schema, from Parquet or from header CSV exports.
+TABLES = {
+    "customer_master": CUSTOMER_SCHEMA,
+    "product_catalog": PRODUCT_SCHEMA,
+    "order_headers": HEADER_SCHEMA,
+    "order_lines": LINE_SCHEMA,
+    "raw_extractions": RAW_EXTRACTION_SCHEMA,
+    "agent_calls": AGENT_CALL_SCHEMA,
+}
+
 FACT_COLUMNS = [
     ("Riga_ID", "string"), ("Numero_Ordine", "string"), ("Data_Ordine", "string"),
     ("Data_ID", "int"), ("Cliente_ID", "string"), ("Codice_Articolo", "string"),

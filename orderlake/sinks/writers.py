@@ -38,6 +38,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def save_table(df: DataFrame, name: str, path: str) -> None:
+    """Save ``df`` as catalog table ``name`` with its files at ``path``, replacing its contents."""
+    sanitize_columns(df).write.mode("overwrite").option("path", path).saveAsTable(name)
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
                    fmt: str = "parquet") -> DataFrame:
     """Write each table under ``folder/<name>`` and return (table_name, row_count) read back.

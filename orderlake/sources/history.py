@@ -8,24 +8,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas
-from orderlake.sources.masters import read_csv
-
-LINE_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.LINE_SCHEMA])
-
-
-def missing_path(err: AnalysisException) -> bool:
-    cond = None
-    for attr in ("getCondition", "getErrorClass"):
-        getter = getattr(err, attr, None)
-        if getter is not None:
-            cond = getter()
-            break
-    return cond == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
-
+from orderlake.sources.tables import LINE_TEXT_SCHEMA, missing_path, read_csv, type_lines
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
@@ -36,16 +22,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def type_lines(lines_text: DataFrame) -> DataFrame:
-    """Cast text line fields to the history's decimal types; bad numbers become null."""
-    return lines_text.select(
-        "id_riga", "id_ordine", "codice_articolo", "descrizione_articolo",
-        F.col("quantita").try_cast("decimal(12,3)").alias("quantita"),
-        F.col("prezzo_unitario").try_cast("decimal(14,4)").alias("prezzo_unitario"),
-        F.col("importo_riga").try_cast("decimal(18,2)").alias("importo_riga"),
-    )
-
-
 def read_history(spark: SparkSession, headers_path: str, lines_path: str) -> tuple[DataFrame, DataFrame]:
     """Headers (four strings) and typed lines; a missing path gives an empty table."""
     headers = _read_or_empty(spark, headers_path, schemas.HEADER_SCHEMA)

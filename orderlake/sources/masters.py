@@ -12,30 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.sources.tables import STORED_ORDER
-
-
-def read_csv(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
-    """Header CSV with an explicit schema.
-
-    An empty unquoted field reads as null and a quoted empty field (``""``) as
-    an empty string: the null marker is a character that never occurs in text.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .schema(schema)
-        .csv(path)
-    )
+from orderlake.sources.tables import STORED_ORDER, read_csv
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
