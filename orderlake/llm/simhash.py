@@ -124,21 +124,22 @@ class GrayIndex:
 
 
 def _forest(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of n members, the smallest member that the pairs connect it with."""
+    """For each of n members, the smallest member that the pairs connect it with.
+
+    Between steps every label is a root. Only roots get a new label, and all their members
+    follow, so what earlier pairs connected stays together.
+    """
     label = np.arange(n)
     for a, b in pairs:
         while True:
-            low = np.minimum(label[a], label[b])
-            before = label.copy()
-            np.minimum.at(label, label[a], low)
-            np.minimum.at(label, label[b], low)
-            np.minimum.at(label, a, low)
-            np.minimum.at(label, b, low)
-            label = label[label]
-            if np.array_equal(before, label):
+            x, y = label[a], label[b]
+            apart = x != y
+            if not apart.any():
                 break
-    while not np.array_equal(label, label[label]):
-        label = label[label]
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+            while not np.array_equal(label, label[label]):
+                label = label[label]
     return label
 
 

@@ -80,6 +80,22 @@ def test_fingerprint_links_equal_all_pairs():
     assert found == {frozenset((int(a), int(b))) for i, a in enumerate(codes) for b in codes[:i] if int(a ^ b).bit_count() <= 4}
 
 
+def test_links_found_chunk_by_chunk_connect_the_same(monkeypatch):
+    later = iter([(np.array([3, 3]), np.array([4, 5])), (np.array([1, 0]), np.array([4, 5]))])
+    assert list(simhash._forest(6, later)) == [0, 0, 2, 0, 0, 0]
+    monkeypatch.setattr(simhash, "PAIR_CHUNK", 8)
+    rng = np.random.default_rng(4)
+    for _ in range(20):
+        # Few of the 2^12 codes are used, so families are loose and connect over several steps.
+        codes = rng.choice(1 << 12, 150, replace=False).astype(np.uint64) << np.uint64(20)
+        index = simhash.GrayIndex(np.zeros(len(codes), dtype=np.int64), codes)
+        close = np.bitwise_count(index.codes[:, None] ^ index.codes) <= 2
+        group = np.arange(len(codes))
+        for _ in codes:
+            group = np.where(close, group, len(codes)).min(axis=1)
+        assert np.array_equal(simhash._forest(len(codes), index.links(2)), group)
+
+
 def test_near_duplicates_equal_brute_force(docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     codes = {i: simhash.fingerprint((t or "").encode()) for i, t in enumerate(TEXTS)}
