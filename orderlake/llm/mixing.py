@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.frames import BLANK_CLASS, WORD_CLASS, free_name, with_running_sum
 from orderlake.session import cut_lineage
 
-#: Blocks that the whole mix is cut into, and the shards that they are dealt to.
-MIX_BLOCKS = 1 << 16
+#: Shards that the mix is dealt to.
 MIX_SHARDS = 16
 #: Seed of the order in which a source gives its documents.
 ORDER_SEED = 11
@@ -73,9 +72,10 @@ def mix_sources(df: DataFrame, group: str, order: str, size: str, weights: list[
 
     ``df`` has one narrow row per document. Sources, in code point order with null
     last, get the ``weights`` in turn. A source's documents, in seeded order, form one
-    stream of words, cut into equal blocks. The source gives as many blocks as its
-    quota says, from the front of that seeded stream, and starts again at its end.
-    So at most one document of a source is taken in part: its first words.
+    stream of words. The source gives as many words as its quota says, from the front
+    of that seeded stream, and starts again at its end. So at most one document of a
+    source is taken in part: its first words. Quotas are dealt word by word, so a small
+    source gets its share however large the others are.
 
     Adds ``source_size``, ``target``, ``taken`` (words, repeats counted),
     ``last_part`` (words of the last, partial reading of the document) and
@@ -93,10 +93,10 @@ def mix_sources(df: DataFrame, group: str, order: str, size: str, weights: list[
                .withColumn("rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
                .withColumn("weight", F.get(choice, (F.col("rank") - 1) % len(weights))))
     sources = with_targets(cut_lineage(sources, "sources"), share, max_epochs)
-    sources = with_quotas(cut_lineage(sources, "targets"), MIX_BLOCKS, MIX_SHARDS)
-    total = Window.partitionBy()
-    sources = cut_lineage(sources.withColumn(
-        "block", F.sum("target").over(total) / MIX_BLOCKS).select(
+    sources = cut_lineage(sources, "targets")
+    total = sources.agg(F.sum("target")).first()[0] or 0.0
+    blocks = max(round(total), 1)
+    sources = cut_lineage(with_quotas(sources, blocks, MIX_SHARDS).withColumn("block", F.lit(total / blocks)).select(
         F.struct("source", "size", "target", "block", "quotas").alias("s")), "quotas")
 
     placed = with_running_sum(df, [group], place, size, start, ties=[order])

@@ -133,6 +133,16 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - t) <= 2 for s, t in target.items())
 
 
+def test_small_sources_stay_in_a_large_mix(spark):
+    rows = [(i, "large", 40_000_000) for i in range(300)] + [(300 + i, "small", 10) for i in range(3)] + [(303, "tiny", 1)]
+    df = spark.createDataFrame(rows, "id long, source string, size long")
+    mixed = mixing.mix_sources(df, "source", "id", "size", [5.0, 2.0, 1.0], share=0.5).collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r.source] += r.taken
+    assert taken["small"] == 60 and taken["tiny"] == 2 and abs(taken["large"] - 6_000_000_000) < 100
+
+
 def test_quotas_go_to_the_highest_quotients(spark):
     votes = [53.0, 24.0, 23.0, 7.0, 1.0]
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(votes)], "rank int, target double")
