@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import cut_lineage
+
 WINDOW_WORDS = 10
 #: Bytes of benchmark text that a task holds at once; larger benchmarks are searched block by block.
 BLOCK_BYTES = 16 << 20
@@ -94,25 +96,31 @@ def find_passages(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
     document's ends and then match word by word. The benchmark is held by every task, at
     most ``BLOCK_BYTES`` of it at a time; a larger one takes several passes.
 
-    Null and blank texts have no words and no windows. Repeated items count once. Either
-    table may be empty.
+    Null and blank texts have no words and no windows. Repeated items count once. Rows with
+    equal or null keys stay apart. Either table may be empty.
     """
     sized = benchmark.select(F.col(item).cast("string").alias("id"), F.col(item_text).cast("binary").alias("text"))
     total = sized.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     n_blocks = -(-total * 5 // (4 * BLOCK_BYTES)) or 1
+    if n_blocks > 1:
+        # Keys may repeat or be null; a stored number tells in every pass which row is meant.
+        row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"))
+        df = cut_lineage(df.select(row.alias("key"), F.col(text).alias("text")), "documents")
     passes = []
     for block in range(n_blocks):
         rows = sized.filter(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == block).collect()
-        passes.append(_search_block(df, key, text, [(r.id, r.text) for r in rows]))
+        passes.append(_search_block(df, *((key, text) if n_blocks == 1 else ("key", "text")),
+                                    [(r.id, r.text) for r in rows]))
     if n_blocks == 1:
         return passes[0]
     every = passes[0]
     for one in passes[1:]:
         every = every.unionByName(one)
     union = F.udf(lambda x: merge_spans([(s.start, s.end) for s in x]), "array<struct<start:int,end:int>>")
-    return every.groupBy(key).agg(
+    return every.groupBy("key").agg(
         F.max("n_words").alias("n_words"), union(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).select(
+        F.col("key.key").alias(key), "n_words", "spans", "items")
 
 
 def _search_block(df: DataFrame, key: str, text: str, items: list[tuple[str, bytes]]) -> DataFrame:

@@ -70,6 +70,16 @@ def test_blocks_of_the_benchmark_give_the_same(spark, docs, monkeypatch):
     assert read() == whole
 
 
+def test_rows_with_equal_or_no_keys_stay_apart(spark, monkeypatch):
+    rows = [(7, PROSE[:200]), (7, PROSE[300:700]), (7, "nothing quoted"), (None, PROSE[:300]), (None, None), (8, PROSE)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, PROSE[i * 40:i * 40 + 120]) for i in range(9)], "item_id long, text string")
+    read = lambda: sorted(map(repr, decontamination.find_passages(df, benchmark).collect()))
+    whole = read()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+    assert len(whole) == len(rows) and read() == whole
+
+
 def test_fingerprint_links_equal_all_pairs():
     rng = np.random.default_rng(3)
     codes = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
