@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -187,6 +189,8 @@ def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (8 * PART_NGRAMS) + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Blocks with the same rows stay apart.
+        names = (f"{TaskContext.get().partitionId()}-{i}" for i in count())
         keys, docs, held = [], [], 0
         for batch in batches:
             for k, learn, text in zip(*batch.columns):
@@ -194,12 +198,12 @@ def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str
                 docs.append((text.as_py(), learn.as_py()))
                 held += len(docs[-1][0] or b"") // 6 + 1
                 if held >= BLOCK_TOKENS:
-                    yield from describe(keys, docs)
+                    yield from describe(next(names), keys, docs)
                     keys, docs, held = [], [], 0
         if docs:
-            yield from describe(keys, docs)
+            yield from describe(next(names), keys, docs)
 
-    def describe(keys: list, docs: list) -> Iterator[pa.RecordBatch]:
+    def describe(name: str, keys: list, docs: list) -> Iterator[pa.RecordBatch]:
         hashes, ids, lengths, train = read_block(docs)
         learned = np.repeat(train, lengths)
         end = int(np.searchsorted(hashes, np.uint64(xxhash.xxh64_intdigest(END))))
@@ -208,7 +212,6 @@ def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str
         counts = (np.bincount(now[learned], minlength=len(hashes)), np.bincount(place[learned], minlength=len(pairs)))
         pair_keys = pair_hash(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)])
         order = np.argsort(pair_keys)
-        name = xxhash.xxh64_hexdigest(repr((keys[0], len(keys))).encode() + (docs[0][0] or b"")) + f"-{keys[-1]}"
         out = {"block": [name], "part": [-1], "keys": [pack_sorted(hashes)], "words": [pack(ids)],
                "counts": [pack(lengths.astype("<i8"))], "docs": [keys]}
         for level, sorted_keys, n in ((0, hashes, counts[0]), (1, pair_keys[order], counts[1][order])):

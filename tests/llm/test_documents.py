@@ -181,6 +181,14 @@ def test_scores_equal_brute_force(docs):
         assert math.isclose(r.base_score, base) and abs(r.score - score) < 1e-3 * len(w)
 
 
+def test_a_table_united_with_itself_is_scored_twice(docs):
+    once = scoring.score_documents(docs, F.lit(True)).collect()
+    twice = scoring.score_documents(docs.union(docs), F.lit(True)).collect()
+    assert sorted(r.doc_id for r in twice) == sorted(2 * [r.doc_id for r in once])
+    assert {r.train_tokens for r in twice} == {2 * r.train_tokens for r in once}
+    assert len({(r.doc_id, r.n_tokens, r.n_known, r.score) for r in twice}) == len(once)
+
+
 def test_successor_search():
     rng = np.random.default_rng(5)
     for top in (10, 5000, 1 << 40):
