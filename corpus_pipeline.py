@@ -33,21 +33,16 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source what its weight calls for.
+    """Take from each source what its weight calls for, to the nearest whole document.
 
-    A document that is taken more than once is repeated, and the last one that a source gives
-    may be cut after its first words.
+    A document that is taken more than once is repeated.
     """
     size, copy = free_name(docs, "size"), free_name(docs, "copy")
     mixed = mixing.mix_sources(docs.withColumn(size, F.size(words(F.col("text")))), "source", "doc_id", size,
-                               SOURCE_WEIGHTS)
-    whole = F.col("last_part").isin(0) | (F.col("last_part") == F.col(size))
+                               SOURCE_WEIGHTS, whole=True)
     copies = mixed.filter("taken > 0").withColumn(copy, F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("taken") / F.col(size)).cast("int"))))
-    last = F.col(copy) * F.col(size) > F.col("taken")
-    text = F.when(last & ~whole, mixing.first_words(F.col("text"), F.col("last_part").cast("int"))).otherwise(
-        F.col("text"))
-    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+        F.lit(1), (F.col("taken") / F.col(size)).cast("int"))))
+    return copies.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

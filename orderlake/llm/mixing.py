@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import BLANK_CLASS, WORD_CLASS, free_name, with_running_sum
+from orderlake.llm.frames import free_name, with_running_sum
 from orderlake.session import cut_lineage
 
 #: Shards that the mix is dealt to.
@@ -67,7 +67,7 @@ def with_quotas(sources: DataFrame, blocks: int, shards: int) -> DataFrame:
 
 
 def mix_sources(df: DataFrame, group: str, order: str, size: str, weights: list[float],
-                share: float = 1.5, max_epochs: int = 2) -> DataFrame:
+                share: float = 1.5, max_epochs: int = 2, whole: bool = False) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``df`` has one narrow row per document. Sources, in code point order with null
@@ -77,6 +77,9 @@ def mix_sources(df: DataFrame, group: str, order: str, size: str, weights: list[
     source is taken in part: its first words. Quotas are dealt word by word, so a small
     source gets its share however large the others are.
 
+    With ``whole``, that last document is taken whole if at least half of it is due, or if
+    the source would otherwise give nothing, and else not at all.
+
     Adds ``source_size``, ``target``, ``taken`` (words, repeats counted),
     ``last_part`` (words of the last, partial reading of the document) and
     ``mix_shard`` (the shard that gets the document's first word; null if none is
@@ -104,6 +107,9 @@ def mix_sources(df: DataFrame, group: str, order: str, size: str, weights: list[
     given = F.least(F.round(F.element_at(q["quotas"], -1) * q["block"]).cast("long"), max_epochs * q["size"])
     rounds = F.when(q["size"] > 0, F.floor(given / q["size"])).otherwise(0)
     part = F.least(F.greatest(given - rounds * q["size"] - at, F.lit(0)), n)
+    if whole:
+        only = (rounds == 0) & (at == 0)
+        part = F.when((part > 0) & (only | (2 * part >= n)), n).otherwise(0)
     taken = (rounds * n + part).cast("long")
     joined = placed.join(sources, F.col(group).eqNullSafe(F.col("s.source")))
     shard = F.size(F.filter(q["quotas"], lambda x: x * q["block"] <= at))
@@ -111,9 +117,3 @@ def mix_sources(df: DataFrame, group: str, order: str, size: str, weights: list[
         *df.drop(place).columns, q["size"].alias("source_size"), q["target"].alias("target"),
         taken.alias("taken"), part.cast("long").alias("last_part"),
         F.when(taken > 0, F.least(shard, F.lit(MIX_SHARDS - 1))).alias("mix_shard"))
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to its n-th word, spacing unchanged."""
-    pieces = F.regexp_extract_all(text, F.lit(f"{BLANK_CLASS}*{WORD_CLASS}+"), F.lit(0))
-    return F.array_join(F.slice(pieces, F.lit(1), n), "")

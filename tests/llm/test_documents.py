@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import decontamination, language, mixing, quality, queries, scoring, sharding, simhash
 
 # Made-up texts: prose, shouting, a menu, a notice, copies, blanks and nothing at all.
@@ -153,6 +154,15 @@ def test_small_sources_stay_in_a_large_mix(spark):
     assert taken["small"] == 60 and taken["tiny"] == 2 and abs(taken["large"] - 6_000_000_000) < 100
 
 
+def test_mixed_documents_are_whole(spark):
+    # Made-up texts; less than half of c's only one is due.
+    rows = [(i, "w " * 50, s) for i, s in enumerate("a" * 60 + "b" * 25 + "d" * 60)] + [(145, "long " * 2700, "c")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
+    mixed = corpus_pipeline.mix(spark, df, "").collect()
+    texts = {i: t for i, t, _ in rows}
+    assert all(r.text == texts[r.doc_id] for r in mixed) and {r.source for r in mixed} == set("abcd")
+
+
 def test_quotas_go_to_the_highest_quotients(spark):
     votes = [53.0, 24.0, 23.0, 7.0, 1.0]
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(votes)], "rank int, target double")
