@@ -6,16 +6,23 @@ digests that can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm import (chat, decontamination, language, mixing, pages, quality, revisits, sharding,
-                           scoring, simhash)
+from orderlake.llm import (chat, decontamination, language, mixing, pages, quality, repeats, revisits, sharding,
+                           scoring, simhash, token_counts)
 from orderlake.llm.frames import words
+from orderlake.session import scratch_path
 
 N_SHARDS = 24
 #: Weights that sources get in turn.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+#: Tokenizer whose tokens are counted, a file in the folder that TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
+#: Tokens that fit a training context.
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -122,3 +129,29 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_documents(docs, ~held_out(F.col("doc_id"))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count of every document, and whether it is over the length of a training context."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", F.coalesce(
+        F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
+                                        scratch_path(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all runs and of the text without repeats."""
+    found = repeats.collapse_runs(docs)
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    found = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    length = -F.col("longest.shortness")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        length.alias("length"), F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        digest(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"), "n_words")
