@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import importlib.metadata
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,9 +27,42 @@ SENT_DIGESTS = 200_000
 #: Characters that are encoded together.
 CHUNK_CHARS = 1_000_000
 
+#: Before a single space or line feed between two visible characters of European scripts.
+BETWEEN_WORDS = re.compile("(?<=[!-~\u00a1-\u167f])(?=[ \n][!-~\u00a1-\u167f])")
+#: Words whose counts a task remembers.
+KNOWN_WORDS = 1_000_000
+
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 
+def counts_by_word(tokenizer: str) -> bool:
+    """Whether no token of this tokenizer (its JSON) reaches over ``BETWEEN_WORDS``.
+
+    That holds for byte-level tokenizers, which part every text there before they look for
+    tokens, unless a special token holds or takes in spaces.
+    """
+    spec = json.loads(tokenizer)
+    parts = spec.get("pre_tokenizer") or {}
+    return (spec.get("normalizer") is None and parts.get("type") == "ByteLevel" and parts.get("use_regex", True)
+            and not parts.get("add_prefix_space") and not any(
+                {" ", "\n"} & set(t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]))
+
+
+def remembering(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """``count`` applied word by word, and only to words that it hasn't counted yet."""
+    known: dict[str, int] = {}
+
+    def counts(texts: list[str]) -> list[int]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        words = [BETWEEN_WORDS.split(text) for text in texts]
+        new = list(set().union(*words) - known.keys())
+        known.update(zip(new, count(new)))
+        return [sum(map(known.__getitem__, w)) for w in words]
+
+    return counts
+
+
 def load_counter(library: str, data: bytes) -> Callable[[list[str]], list[int]]:
     """A function that counts the tokens of texts, without any that only mark begin or end."""
     if library == "sentencepiece":
@@ -39,7 +74,8 @@ def load_counter(library: str, data: bytes) -> Callable[[list[str]], list[int]]:
     tokenizer = Tokenizer.from_buffer(data)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    count = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return remembering(count) if counts_by_word(data.decode()) else count
 
 
 def chunks(texts: list[str]) -> Iterator[list[str]]:

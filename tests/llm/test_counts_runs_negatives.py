@@ -85,6 +85,22 @@ def test_counts_equal_the_library(spark, scratch):
     assert token_counts.count_tokens(df.limit(0), path, f"{scratch}/cache").count() == 0
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counting_by_word_changes_nothing(monkeypatch, name):
+    rng = random.Random(4)
+    parts = [" ", "  ", "\n", "\t", "'s", " 's", "don't", "a", "Zürich", "é", "12", "3.5", "!", "...", "<|endoftext|>", "漢字",
+             "\u00a0", "\u0085", "\x1c", "\u200b", "🙂", "_", "the", "house"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
+    path = os.path.join(TOKENIZERS, name)
+    plain = Tokenizer.from_file(path)
+    with open(path, "rb") as file:
+        count = token_counts.load_counter("tokenizers", file.read())
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", 500)
+    expected = [len(plain.encode(t, add_special_tokens=False)) for t in texts]
+    assert [n for at in range(0, 3000, 100) for n in count(texts[at:at + 100])] == expected
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("sent", [0, 1000])
 def test_only_new_texts_are_encoded(spark, scratch, monkeypatch, sent):
