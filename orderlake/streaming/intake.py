@@ -1,17 +1,18 @@
 """Incremental order intake: model answers processed as they land, once each.
 
-Each micro-batch merges its answers into the table of latest answers per
-document (the greatest ``response_id`` wins, whenever it arrives), re-runs
-parsing, routing, validation and repair only for documents whose latest
-answer changed, and replaces their outcomes in the outcome table. Silver and
-review rows are appended for documents seen for the first time. All tables
-are versioned by batch id, so a replayed batch rewrites its own version and
-a restart neither skips nor doubles a row. ``received_at`` plays no part.
+The stream keeps the latest answer of every document (the greatest ``response_id`` wins,
+whenever it arrives) as keyed state in its checkpoint. A micro-batch reads and changes only
+the documents that it has answers for: those whose latest answer it brought go through
+parsing, routing, validation and repair, and their outcomes are added as the batch's own
+version. Silver and review rows are added for documents seen for the first time. A replayed
+batch rewrites its own version, so a restart neither skips nor doubles a row.
+``received_at`` plays no part.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import config, schemas
@@ -19,7 +20,7 @@ from orderlake.operators import outcomes, responses, validation
 from orderlake.operators.repair import validate_and_repair
 from orderlake.session import cut_lineage
 from orderlake.sinks.writers import write_table
-from orderlake.streaming.versions import read_latest, read_version, write_version
+from orderlake.streaming.versions import read_newest, state_on_disk, write_version
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("document_id", T.StringType()),
@@ -32,26 +33,30 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, customers_unique: DataFrame,
+def latest_answers(answers: DataFrame) -> DataFrame:
+    """The latest answer of each document of a stream, with the times of the micro-batches it was seen in.
+
+    ``arrived_at`` is the batch that brought the latest answer; a redelivery doesn't change it.
+    """
+    rows = answers.select(*responses.RAW_COLUMNS, F.current_timestamp().alias("batch_at"))
+    first = F.struct("response_id", (-F.unix_micros("batch_at")).alias("earlier"))
+    return rows.groupBy("document_id").agg(
+        F.max_by(F.struct("response_id", "file_name", "received_at", "raw_text", F.col("batch_at").alias("arrived_at")),
+                 first).alias("answer"),
+        F.min("batch_at").alias("first_seen"), F.max("batch_at").alias("last_seen"),
+    ).select("document_id", "answer.*", "first_seen", "last_seen")
+
+
+def process_batch(latest: DataFrame, batch_id: int, root: str, customers_unique: DataFrame,
                   products_unique: DataFrame, max_attempts: int = config.MAX_REPAIR_ATTEMPTS) -> None:
-    """Fold one micro-batch of raw answers into the latest-answer and outcome tables."""
-    spark = batch.sparkSession
-    latest_root, outcome_root = f"{root}/latest_answers", f"{root}/outcomes"
-    previous = read_version(spark, latest_root, batch_id - 1, schemas.RAW_EXTRACTION_SCHEMA)
-    arrived = responses.latest_answers(batch.select(*responses.RAW_COLUMNS).dropDuplicates(["response_id"]))
-    write_version(responses.latest_answers(previous.unionByName(arrived)), latest_root, batch_id)
-    current = read_version(spark, latest_root, batch_id, schemas.RAW_EXTRACTION_SCHEMA)
-
-    changed = current.join(previous.select("document_id", "response_id"), ["document_id", "response_id"],
-                           "left_anti")
-    first_seen = current.join(previous.select("document_id"), "document_id", "left_anti").select("document_id")
+    """Add the outcomes of the documents whose latest answer came with this micro-batch."""
+    changed = cut_lineage(latest.where(F.col("arrived_at") == F.col("last_seen")), "stream-answers")
+    first_seen = changed.where(F.col("first_seen") == F.col("last_seen")).select("document_id")
     routed = cut_lineage(responses.routed_latest(changed), "stream-routed")
     orders, lines = validation.order_state(routed)
     repairs = validate_and_repair(orders, lines, customers_unique, products_unique, max_attempts)
-    fresh = outcomes.intake_outcomes(routed, repairs)
-    kept = read_version(spark, outcome_root, batch_id - 1, OUTCOME_SCHEMA).join(
-        changed.select("document_id"), "document_id", "left_anti")
-    write_version(kept.unionByName(fresh.select(*OUTCOME_SCHEMA.fieldNames())), outcome_root, batch_id)
+    write_version(outcomes.intake_outcomes(routed, repairs).select(*OUTCOME_SCHEMA.fieldNames()),
+                  f"{root}/outcomes", batch_id)
 
     silver = outcomes.silver_tables(repairs).join(first_seen, "document_id", "left_semi")
     write_table(silver, f"{root}/silver/batch={batch_id}")
@@ -73,10 +78,12 @@ def start(spark: SparkSession, source: str, root: str, checkpoint: str, customer
     def sink(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, root, customers_unique, products_unique, max_attempts)
 
-    return (answers.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    # Answers of all documents don't fit in memory: keep the state on disk.
+    with state_on_disk(spark):
+        return (latest_answers(answers).writeStream.foreachBatch(sink).outputMode("update")
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def result(spark: SparkSession, root: str) -> DataFrame:
-    """The current outcome per document: the latest version written by the stream."""
-    return read_latest(spark, f"{root}/outcomes", OUTCOME_SCHEMA)
+    """The current outcome per document: what the last batch that changed it wrote."""
+    return read_newest(spark, f"{root}/outcomes", OUTCOME_SCHEMA, "document_id")

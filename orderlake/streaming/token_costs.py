@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from orderlake import config, schemas
 from orderlake.functions.dates import utc_day
 from orderlake.operators.costs import COST_TYPE, call_cost
-from orderlake.streaming.versions import read_latest, read_version, write_version
+from orderlake.streaming.versions import read_latest, read_version, state_on_disk, write_version
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
@@ -63,8 +63,10 @@ def start(spark: SparkSession, source: str, results: str, checkpoint: str, glob:
         previous = read_version(batch.sparkSession, results, batch_id - 1, RESULT_SCHEMA)
         write_version(merge_totals(previous, daily_totals(batch)), results, batch_id)
 
-    return (calls.writeStream.foreachBatch(upsert).outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # The ids of all calls ever seen don't fit in memory: keep them on disk.
+    with state_on_disk(spark):
+        return (calls.writeStream.foreachBatch(upsert).outputMode("append")
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def result(spark: SparkSession, results: str) -> DataFrame:

@@ -16,6 +16,7 @@ from orderlake.plans.gold import customers_unique, products_unique
 from orderlake.sources.tables import read_table
 from orderlake.streaming import intake as intake_stream
 from orderlake.streaming import token_costs as cost_stream
+from tests.helpers import customers, line, order_answer, products, raw_answers
 
 
 def _land(df, folder, parts, order_col, start, stop):
@@ -66,6 +67,27 @@ def test_intake_stream_restart_matches_batch(spark, data_root, scratch):
     assert got == expected
 
 
+def test_intake_batch_touches_only_its_documents(spark, scratch):
+    """Made-up answers: D1 is answered again later, D2 gets an older answer and a redelivery."""
+    cu, pu = customers(spark), products(spark)
+    root, source = f"{scratch}/tables", f"{scratch}/landing"
+    good, no_vat = order_answer(righe=[line()], totale=20), order_answer(righe=[line(code="XXX")], totale=20)
+    batches = [[(5, "D1", no_vat), (6, "D2", good), (7, "D3", good)], [(8, "D1", good), (2, "D2", no_vat)],
+               [(6, "D2", good)], [(9, "D4", no_vat)]]
+    for rows in batches:
+        raw_answers(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        intake_stream.start(spark, source, root, f"{scratch}/ckpt", cu.drop("_stored_order"),
+                            pu.drop("_stored_order")).awaitTermination()
+    written = spark.read.parquet(f"{root}/outcomes").select("v", "document_id", "final_status").collect()
+    status = {(r["v"], r["document_id"]): r["final_status"] for r in written}
+    assert status == {(0, "D1"): "INVALID", (0, "D2"): "VALID", (0, "D3"): "VALID", (1, "D1"): "VALID",
+                      (3, "D4"): "INVALID"}
+    assert {r["document_id"]: r["final_status"] for r in intake_stream.result(spark, root).collect()} == {
+        "D1": "VALID", "D2": "VALID", "D3": "VALID", "D4": "INVALID"}
+    review = spark.read.parquet(f"{root}/review_queue").select("batch", "document_id").collect()
+    assert sorted(map(tuple, review)) == [(0, "D1"), (3, "D4")]
+
+
 def test_stream_reads_tables_stored_as_folders(spark, data_root, scratch):
     calls = read_table(spark, f"{data_root}/sf0.001", "agent_calls")
     calls.repartition(3).write.parquet(f"{scratch}/agent_calls.parquet")
