@@ -31,6 +31,9 @@ CUSTOMER_SIMILARITY = 0.85
 # Jaccard similarity of description tokens for a product match.
 PRODUCT_SIMILARITY = 0.5
 
+# Token sets that may hold a token before it counts as common in product matching.
+COMMON_TOKEN = 1000
+
 # Code of a line whose product could not be identified.
 UNMATCHED_CODE = "NON_TROVATO"
 

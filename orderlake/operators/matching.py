@@ -1,10 +1,13 @@
 """Matching extracted lines to the catalog and order customers to the master.
 
 Products: an explicit catalog code wins; otherwise descriptions are compared
-as token sets with the Jaccard index. Candidate pairs come from an inverted
-token index built over *distinct* token sets on both sides, so repeated
-descriptions are scored once and no line is compared with a product it shares
-no token with.
+as token sets with the Jaccard index, each distinct set once. Tokens are ordered
+from rare to common. Two sets that reach the threshold share so many tokens that
+the first shared one has enough others after it in both; which sizes allow that
+is known per token, so sets are joined on token and size, and a common word
+brings together only sets that have little else. Lines that reach no product
+need only their highest score: for those, products that have the same common
+words count as one.
 
 Customers: names are normalised and matched exactly with an equi-join. Names
 with no exact match are compared by edit distance only with master names that
@@ -54,35 +57,80 @@ def _token_key(tokens: Column) -> Column:
     return F.array_join(F.array_sort(tokens), " ")
 
 
-def description_scores(line_tokens: DataFrame, products_unique: DataFrame) -> DataFrame:
+def _from_rare_to_common(sets: DataFrame, frequency: DataFrame) -> DataFrame:
+    """Replace ``_tokens`` by pairs of frequency (``f``) and token (``t``), rarest first."""
+    ranked = sets.select("_key", F.explode("_tokens").alias("t")).join(frequency, "t", "left").groupBy("_key").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("f", F.lit(0)).alias("f"), "t"))).alias("_tokens"))
+    return sets.drop("_tokens").join(ranked, "_key")
+
+
+def close_sets(lines: DataFrame, products: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs of token sets with a Jaccard index of at least ``threshold``, with their ``score``.
+
+    Both sides have ``_key`` and ``_tokens`` as ordered by ``_from_rare_to_common``. The result
+    has the lines' ``_key`` and the products' other columns. Sets of n and m tokens that reach a
+    threshold a / b share a (n + m) / (a + b) tokens or more.
+    """
+    a, b = threshold.numerator, threshold.denominator
+    left = lines.select("_key", F.col("_tokens.t").alias("_line"), F.size("_tokens").alias("_n"),
+                        F.posexplode("_tokens.t").alias("_i", "_tok"))
+    smallest = F.ceil(F.col("_n") * a / b)
+    largest = F.floor((F.col("_n") - F.col("_i")) * (a + b) / a) - F.col("_n")
+    left = left.where(smallest <= largest).withColumn("_m", F.explode(F.sequence(smallest, largest)))
+    right = products.drop("_key").withColumns({"_product": F.col("_tokens.t"), "_m": F.size("_tokens").cast("long")}).select(
+        "*", F.posexplode("_product").alias("_j", "_tok")).drop("_tokens").where(
+        (F.col("_m") - F.col("_j")) * b >= F.col("_m") * a)
+    shared = F.array_intersect("_line", "_product")
+    found = left.join(right, ["_tok", "_m"]).where(
+        ((F.col("_m") - F.col("_j")) * (a + b) >= (F.col("_n") + F.col("_m")) * a)
+        & (F.get(shared, F.lit(0)) == F.col("_tok")))  # a pair that meets at several tokens counts at the first
+    together = F.col("_n") + F.col("_m") - F.size(shared)
+    return found.where(F.size(shared) * b >= together * a).withColumn("score", F.size(shared) / together).drop(
+        "_line", "_n", "_i", "_tok", "_m", "_product", "_j")
+
+
+def highest_scores(lines: DataFrame, products: DataFrame, common: int) -> DataFrame:
+    """The highest Jaccard index of each line's token set with any product (``best``), without the product.
+
+    Products are looked up by their rare tokens. Tokens in more than ``common`` products are
+    compared apart: of all products with the same ones, the smallest scores highest.
+    """
+    part = F.filter("_tokens", lambda x: x["f"] > common)["t"]
+    size = F.size("_tokens").alias("_m")
+    rare = products.select(F.col("_tokens.t").alias("_product"), size, F.explode(
+        F.filter("_tokens", lambda x: x["f"] <= common)["t"]).alias("_tok"))
+    frequent = products.select(part.alias("_product"), size).where(F.size("_product") > 0).groupBy("_product").agg(
+        F.min("_m").alias("_m")).withColumn("_tok", F.explode("_product"))
+    asked = lines.select("_key", F.col("_tokens.t").alias("_line"), F.explode("_tokens.t").alias("_tok"))
+    shared = F.size(F.array_intersect("_line", "_product"))
+    return asked.join(rare.unionByName(frequent), "_tok").groupBy("_key").agg(
+        F.max(shared / (F.size("_line") + F.col("_m") - shared)).alias("best"))
+
+
+def description_scores(line_tokens: DataFrame, products_unique: DataFrame, threshold: float,
+                       common: int = config.COMMON_TOKEN) -> DataFrame:
     """Best Jaccard score per distinct line token set, and the code when one product holds it.
 
     ``line_tokens`` has a ``_tkey`` and ``_tokens`` column. Output: ``_tkey``,
-    ``best`` (highest score over the catalog) and ``best_code`` (set only when
-    exactly one product reaches ``best``).
+    ``best`` (highest score over the catalog, if a token is shared) and ``best_code`` (set
+    only when ``best`` reaches ``threshold`` and exactly one product has it).
     """
-    sets = line_tokens.select("_tkey", "_tokens").dropDuplicates(["_tkey"])
-    lt = sets.select("_tkey", F.size("_tokens").alias("_ln"), F.explode("_tokens").alias("_tok"))
     # Products with the same token set score alike: keep each set once, with its code count.
-    prod = (products_unique.select("codice", word_tokens(F.col("descrizione")).alias("_pt"))
-            .withColumn("_pkey", _token_key(F.col("_pt")))
-            .groupBy("_pkey").agg(F.first("_pt").alias("_pt"), F.count(F.lit(1)).alias("_codes"),
-                                  F.min("codice").alias("codice")))
-    pt = prod.select("_pkey", "codice", "_codes", F.size("_pt").alias("_pn"), F.explode("_pt").alias("_tok"))
-    overlap = (
-        lt.join(pt, "_tok")
-        .groupBy("_tkey", "_pkey", "codice", "_codes", "_ln", "_pn")
-        .agg(F.count(F.lit(1)).alias("_o"))
-        .withColumn("score", F.col("_o") / (F.col("_ln") + F.col("_pn") - F.col("_o")))
-    )
-    best = overlap.groupBy("_tkey").agg(F.max("score").alias("best"))
-    winners = (
-        overlap.join(best, "_tkey").where(F.col("score") == F.col("best"))
-        .groupBy("_tkey", "best")
-        .agg(F.sum("_codes").alias("_n"), F.min("codice").alias("_code"))
-        .select("_tkey", "best", F.when(F.col("_n") == 1, F.col("_code")).alias("best_code"))
-    )
-    return winners
+    sets = (products_unique.select("codice", word_tokens(F.col("descrizione")).alias("_tokens"))
+            .withColumn("_key", _token_key(F.col("_tokens"))).where(F.size("_tokens") > 0)
+            .groupBy("_key").agg(F.first("_tokens").alias("_tokens"), F.count(F.lit(1)).alias("_codes"),
+                                 F.min("codice").alias("codice")))
+    frequency = sets.select(F.explode("_tokens").alias("t")).groupBy("t").agg(F.count(F.lit(1)).alias("f"))
+    products = cut_lineage(_from_rare_to_common(sets, frequency), "product-tokens")
+    lines = cut_lineage(_from_rare_to_common(
+        line_tokens.select(F.col("_tkey").alias("_key"), "_tokens").dropDuplicates(["_key"]), frequency), "line-tokens")
+    close = cut_lineage(
+        close_sets(lines, products, Fraction(str(threshold)))
+        .groupBy("_key", "score").agg(F.sum("_codes").alias("n"), F.min("codice").alias("code"))
+        .groupBy("_key").agg(F.max("score").alias("best"), F.max_by(
+            F.when(F.col("n") == 1, F.col("code")), "score").alias("best_code")), "close-products")
+    far = highest_scores(lines.join(close, "_key", "left_anti"), products, common)
+    return close.unionByName(far, allowMissingColumns=True).withColumnRenamed("_key", "_tkey")
 
 
 def match_products(lines: DataFrame, products_unique: DataFrame,
@@ -98,7 +146,7 @@ def match_products(lines: DataFrame, products_unique: DataFrame,
         .withColumn("_tkey", _token_key(F.col("_tokens")))
     )
     need_text = base.where(F.col("_cat_code").isNull() & (F.size("_tokens") > 0))
-    scores = description_scores(need_text, products_unique)
+    scores = description_scores(need_text, products_unique, threshold)
     joined = base.join(scores, "_tkey", "left")
     text_score = F.when(F.size("_tokens") > 0,
                         F.coalesce(F.col("best"), F.when(n_products > 0, F.lit(0.0))))
