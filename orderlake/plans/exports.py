@@ -217,8 +217,7 @@ def _erp_file_frame(run: IntakeRun, run_ts: str) -> DataFrame:
 
 def _write_erp(run: IntakeRun, target: str, run_ts: str) -> DataFrame:
     frame = cut_lineage(_erp_file_frame(run, run_ts), "erp-rows")
-    writers.write_partitioned_files(frame, "file_name", ["document_id", "line_number"],
-                                    schemas.ERP_COLUMNS, target)
+    writers.write_csv_per_key(frame, "file_name", ["document_id", "line_number"], schemas.ERP_COLUMNS, target)
     return frame.groupBy("file_name").agg(
         F.first("Numero Ordine").alias("numero_ordine"),
         F.count_distinct("document_id").alias("n_documents"),

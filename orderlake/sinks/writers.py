@@ -4,11 +4,8 @@
   contents instead of adding to them; row counts are read back from storage.
 * The service CSV dialect is ';'-separated UTF-8 with a byte-order mark, a
   header row, doubled quotes and numbers in plain notation. The mark is the
-  first character of the first header name, so every part file starts with
-  it, also under ``partitionBy``.
-* ERP files: rows are hash-partitioned by file name and written with
-  ``partitionBy``, so each file name gets exactly one part file in a folder
-  of that name.
+  first character of the first header name, so every part file starts with it.
+* ERP files carry their own names: see ``named_files``.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.names import sanitize_columns
 from orderlake.functions.numbers import plain_double_text
+from orderlake.sinks.named_files import write_named_files
 
 BOM = "\ufeff"
 CSV_OPTIONS = {
@@ -98,16 +96,16 @@ def read_service_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_partitioned_files(df: DataFrame, key: str, order: list[str], columns: list[str],
-                            path: str) -> None:
-    """One service-CSV file per distinct ``key`` value holding ``columns``, rows sorted by ``order``.
+def write_csv_per_key(df: DataFrame, key: str, order: list[str], columns: list[str], path: str) -> None:
+    """One service-CSV file per value of ``key``, named by it, with ``columns`` and rows by ``order``.
 
-    Rows are hash-partitioned by ``key``, so all rows of a key are written by
-    one task into one part file under the folder ``<key>=<value>``.
+    Files of earlier runs stay, unless they have the same name.
     """
-    ordered = df.repartition(key).sortWithinPartitions(key, *order)
-    framed = service_csv_frame(ordered.select(*[F.col(f"`{c}`") for c in columns], key), keep=(key,))
-    framed.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(key).csv(path)
+    cells = F.struct(*[_as_text(df.schema[c]).alias(c) for c in columns])
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding", "lineSep")}
+    lines = df.select(key, *order, F.to_csv(cells, options).alias("line"))
+    header = BOM + CSV_OPTIONS["sep"].join(columns) + CSV_OPTIONS["lineSep"]
+    write_named_files(lines, key, "line", order, path, header)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:

@@ -3,9 +3,11 @@
 Rows are made up for the tests.
 """
 
+import csv
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -89,3 +91,28 @@ def test_service_csv_keeps_any_double(spark, scratch):
     writers.write_service_csv(df, path)
     back = writers.read_service_csv(spark, path, df.schema)
     assert [r["v"] for r in back.orderBy("n").collect()] == values
+
+
+def test_named_csv_files(spark, scratch):
+    """Each key gets one file of its own name, whole and in order; rows are made up."""
+    rows = [("b.csv", i, None if i == 3 else f'say "{i}"; ok', 0.5 * i) for i in range(200, 0, -1)]
+    rows += [("a/1.csv", 2, "second\nline", 1.0), ("a/1.csv", 1, "", None), ("x" * 400 + ".csv", 1, "é", 2.0)]
+    df = spark.createDataFrame(rows, "file string, n int, Testo string, `Prezzo unitario` double").repartition(7)
+    for _ in range(2):  # a second run replaces files of the same names
+        writers.write_csv_per_key(df, "file", ["n"], ["Testo", "Prezzo unitario"], f"file:{scratch}/out")
+    names = sorted(os.listdir(f"{scratch}/out"))
+    assert [n for n in names if not n.startswith("x")] == ["a%2F1.csv", "b.csv"] and len(names) == 3
+    assert len(names[-1]) == 255 and names[-1].endswith("x.csv")
+    with open(f"{scratch}/out/a%2F1.csv", "rb") as file:
+        assert file.read() == '\ufeffTesto;Prezzo unitario\n"";\n"second\nline";1\n'.encode()
+    with open(f"{scratch}/out/b.csv", encoding="utf-8-sig", newline="") as file:
+        read = list(csv.reader(file, delimiter=";"))
+    assert read[1:] == [["" if i == 3 else f'say "{i}"; ok', f"{0.5 * i:g}"] for i in range(1, 201)]
+
+
+def test_failed_export_leaves_no_file(spark, scratch):
+    df = spark.range(500).select(F.format_string("f%d.csv", F.col("id") % 50).alias("file"), "id", F.when(
+        F.col("id") == 499, F.raise_error(F.lit("broken row"))).otherwise(F.lit("x")).cast("string").alias("t"))
+    with pytest.raises(Exception, match="broken row"):
+        writers.write_csv_per_key(df, "file", ["id"], ["t"], f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out") or os.listdir(f"{scratch}/out") == []
