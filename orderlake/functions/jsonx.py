@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import strip_ws
 
 # A plain decimal number written as text: optional minus, digits, optional '.' and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Holds quantities, prices and amounts of order lines; a product of two such numbers fits a decimal too.
 NUMBER = "decimal(24,9)"
 
+# Holds larger numbers, to six decimals.
+LARGE_NUMBER = "decimal(38,6)"
+
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -63,6 +66,16 @@ def json_number(v: Column, dtype: str = NUMBER) -> Column:
         dtype)).otherwise(F.try_variant_get(v, "$", dtype)))
 
 
+def is_large(v: Column) -> Column:
+    """Whether a variant is a number beyond the range of ``NUMBER``."""
+    return is_number(v) & json_number(v).isNull()
+
+
+def number_key(v: Column) -> Column:
+    """Text that is the same for numerically equal variants; null for those that aren't numbers."""
+    return F.coalesce(*[json_number(v, t).cast("string") for t in (NUMBER, LARGE_NUMBER, "double")])
+
+
 def number_variant(value: Column) -> Column:
     """A decimal column as a JSON-number variant (null stays SQL null)."""
     return F.when(value.isNotNull(), F.parse_json(value.cast("string")))

@@ -32,8 +32,8 @@ def price_lines(matched: DataFrame, lines: DataFrame, routed: DataFrame,
         .join(prod, F.col("matched_code") == F.col("_pc"), "left")
         .withColumn("_q", jsonx.json_number(F.col("quantita"), QTY))
     )
-    amount = F.round(F.col("_q") * F.col("_pp"), 2).cast(AMOUNT)
-    total = F.coalesce(F.sum("importo").over(Window.partitionBy("document_id")), F.lit(0)).cast(AMOUNT)
+    amount = F.round(F.col("_q") * F.col("_pp"), 2).try_cast(AMOUNT)
+    total = F.coalesce(F.sum("importo").over(Window.partitionBy("document_id")), F.lit(0)).try_cast(AMOUNT)
     return df.select(
         "document_id", "line_number", F.col("matched_code").alias("codice"),
         F.col("_pd").alias("descrizione"), F.col("_pu").alias("unita"),
@@ -84,7 +84,7 @@ def quote_outbox(routed: DataFrame, priced: DataFrame, address: str = config.OPE
         F.first("totale").alias("_total"))
     df = quotes.join(per_doc, "document_id", "left")
     rows = F.coalesce(F.col("_rows"), F.array().cast(per_doc.schema["_rows"].dataType))
-    total = F.coalesce(F.col("_total"), F.lit(0).cast(AMOUNT))
+    total = F.when(F.size(rows) > 0, F.col("_total")).otherwise(F.lit(0).cast(AMOUNT))
     total_text = euro(total)
     cliente = _cliente(F.col("cliente_raw"))
     body = F.concat(
@@ -109,7 +109,7 @@ def delivery_outcomes(routed: DataFrame, receipts: DataFrame) -> DataFrame:
         F.max(F.col("esito") == "ok").alias("_ok"),
         F.max(F.col("esito") == "errore_invio").alias("_err"))
     total = F.when(F.col("route") == "quotazione",
-                   jsonx.json_number(jsonx.field(F.col("_obj"), "totale"), "decimal(38,10)").cast(AMOUNT))
+                   jsonx.json_number(jsonx.field(F.col("_obj"), "totale"), "decimal(38,10)").try_cast(AMOUNT))
     return req.join(outcome, "document_id", "left").select(
         "document_id", F.col("route").alias("tipo"), _cliente(F.col("cliente_raw")).alias("cliente"),
         F.col("fonte"), total.alias("totale"),

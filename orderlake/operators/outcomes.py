@@ -145,7 +145,8 @@ def erp_rows(outcome: RepairOutcome, customers_unique: DataFrame, products_uniqu
         .join(prod, F.col("_code_t") == F.col("_code"), "left")
     )
     def num_text(c):
-        return plain_decimal_text(jsonx.json_number(F.col(c)))
+        large = F.when(jsonx.is_large(F.col(c)), jsonx.number_key(F.col(c)))
+        return F.coalesce(plain_decimal_text(jsonx.json_number(F.col(c))), F.regexp_replace(large, r"\.0+$", ""))
 
     return df.select(
         "document_id", "line_number",

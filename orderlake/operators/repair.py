@@ -70,10 +70,12 @@ def correctability(v: Validation, quantities: DataFrame) -> DataFrame:
                                            F.lit(True).alias("_qty_found")),
                          ["document_id", "line_number"], "left")
     qty_bad = F.col("_quantita_invalid")
+    # No amount can be stated for a quantity beyond any real order.
+    qty_fits = F.col("_quantita_num").isNull() & ~F.col("_quantita_large") | F.col("_quantita_num").try_cast(QTY).isNotNull()
 
     def blocking(x: Column) -> Column:
         fixable = (
-            x["issue"].isin(*FIXABLE_ERRORS)
+            (x["issue"].isin(*FIXABLE_ERRORS) & qty_fits)
             | ((x["issue"] == "NUMBER_INVALID") & ~qty_bad)
             | ((x["issue"] == "QTY_MISSING") & F.coalesce(F.col("_qty_found"), F.lit(False)))
         )
@@ -145,7 +147,7 @@ def repair_lines(v: Validation, correctable: DataFrame, quantities: DataFrame) -
         df = df.withColumn(f"_newt_{name}", F.when(fix, new_texts[name]))
         changed_any = changed_any | (fix & ~F.col(f"_old_{name}").eqNullSafe(F.col(f"_newt_{name}")))
     total = F.coalesce(F.sum("_new_amount").over(Window.partitionBy("document_id")), F.lit(0))
-    return df.withColumn("changed", changed_any).withColumn("totale", total.cast(AMOUNT)).withColumn(
+    return df.withColumn("changed", changed_any).withColumn("totale", total.try_cast(AMOUNT)).withColumn(
         "_fix", fix)
 
 

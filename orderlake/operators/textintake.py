@@ -127,7 +127,7 @@ def document_text_intake(docs: DataFrame, keywords: DataFrame, products_unique:
                                   F.col("prezzo_listino").alias("_price"))
     priced = (
         lines.join(matched, ["document_id", "line_number"]).join(prod, "matched_code", "left")
-        .withColumn("_amount", F.round(F.col("quantita") * F.col("_price"), 2).cast("decimal(18,2)"))
+        .withColumn("_amount", F.round(F.col("quantita") * F.col("_price"), 2).try_cast("decimal(18,2)"))
     )
     item = F.struct(
         F.col("descrizione_raw"), F.col("matched_code").alias("codice"), F.col("_desc").alias("descrizione"),

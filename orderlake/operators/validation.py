@@ -71,6 +71,17 @@ def expected_amount(qty: Column, price: Column) -> Column:
     return F.round(qty * price, 2)
 
 
+def large_amount_differs(qty: Column, price: Column, amount: Column, tolerance: str) -> Column:
+    """The amount rule for JSON numbers of which one is too large for the usual decimals.
+
+    It is exact up to 32 digits before the point, and good to 15 digits beyond.
+    """
+    q, p, a = (jsonx.json_number(v, jsonx.LARGE_NUMBER) for v in (qty, price, amount))
+    exact = F.try_subtract(a, F.round(F.try_multiply(q, p), 2))
+    q, p, a = (jsonx.json_number(v, "double") for v in (qty, price, amount))
+    return F.coalesce(F.abs(exact) > F.lit(tolerance).cast("decimal(10,4)"), F.abs(a - q * p) > F.abs(a) * 1e-15)
+
+
 def price_issue(price: Column, list_price: Column, error_pct: int = config.PRICE_ERROR_PCT) -> Column:
     """None when equal to list, PRICE_MINOR under the error percentage, else PRICE_MAJOR."""
     return (F.when(price == list_price, F.lit(None).cast("string"))
@@ -105,24 +116,33 @@ def line_facts(lines: DataFrame, products_unique: DataFrame,
     )
     for f in NUMERIC_FIELDS:
         df = (df.withColumn(f"_{f}_num", jsonx.json_number(F.col(f)))
+              .withColumn(f"_{f}_large", jsonx.is_large(F.col(f)))
               .withColumn(f"_{f}_present", ~jsonx.is_json_null(F.col(f)))
               .withColumn(f"_{f}_invalid", ~jsonx.is_json_null(F.col(f)) & ~jsonx.is_number(F.col(f))))
     # A later line repeating an earlier line's known code and quantity; the
     # window holds one order's lines, which all came from one answer text.
-    keyed = F.col("_known") & F.col("_quantita_num").isNotNull()
+    df = df.withColumn("_quantita_key", jsonx.number_key(F.col("quantita")))
+    keyed = F.col("_known") & F.col("_quantita_key").isNotNull()
     first = F.min(F.when(keyed, F.col("line_number"))).over(
-        Window.partitionBy("document_id", "_code_t", "_quantita_num"))
-    df = df.withColumn("_dup", keyed & (F.col("line_number") > first))
+        Window.partitionBy("document_id", "_code_t", "_quantita_key"))
+    df = df.withColumn("_dup", keyed & (F.col("line_number") > first)).drop("_quantita_key")
 
     q, p, a = F.col("_quantita_num"), F.col("_prezzo_unitario_num"), F.col("_importo_num")
     not_empty = ~F.col("_empty")
     invalid = F.lit(False)
     for f in NUMERIC_FIELDS:
         invalid = invalid | F.col(f"_{f}_invalid")
-    mismatch = (q.isNotNull() & p.isNotNull() & a.isNotNull()
-                & (F.abs(a - expected_amount(q, p)) > F.lit(tolerance).cast("decimal(10,4)")))
+    all_numbers, some_large = F.lit(True), F.lit(False)
+    for f in NUMERIC_FIELDS:
+        all_numbers = all_numbers & F.col(f"_{f}_present") & ~F.col(f"_{f}_invalid")
+        some_large = some_large | F.col(f"_{f}_large")
+    mismatch = all_numbers & F.when(some_large, large_amount_differs(
+        F.col("quantita"), F.col("prezzo_unitario"), F.col("importo"), tolerance)).otherwise(
+        F.abs(a - expected_amount(q, p)) > F.lit(tolerance).cast("decimal(10,4)"))
     doc_u, cat_u = _unit_key(F.col("unita")), _unit_key(F.col("_cat_unit"))
-    pissue = price_issue(p, F.col("_list_price"), error_pct)
+    # A list price is far smaller than a large number.
+    pissue = F.when(F.col("_prezzo_unitario_large"), F.lit("PRICE_MAJOR")).when(
+        p.isNotNull(), price_issue(p, F.col("_list_price"), error_pct))
     lit = F.lit
     cands = [
         (not_empty & ~is_blank(F.col("_code_t")) & ~F.col("_known"), lit("PRODUCT_UNKNOWN"), lit("ERROR")),
@@ -132,7 +152,7 @@ def line_facts(lines: DataFrame, products_unique: DataFrame,
         (not_empty & invalid, lit("NUMBER_INVALID"), lit("ERROR")),
         (not_empty & (jsonx.json_number(F.col("quantita"), "double") <= 0), lit("QTY_INVALID"), lit("ERROR")),
         (not_empty & mismatch, lit("AMOUNT_MISMATCH"), lit("ERROR")),
-        (F.col("_known") & p.isNotNull() & pissue.isNotNull(), pissue,
+        (F.col("_known") & pissue.isNotNull(), pissue,
          F.when(pissue == "PRICE_MINOR", lit("WARNING")).otherwise(lit("ERROR"))),
         (F.col("_empty"), lit("LINE_EMPTY"), lit("WARNING")),
         (F.col("_dup"), lit("LINE_DUPLICATE"), lit("WARNING")),
