@@ -1,24 +1,24 @@
 """Validating and correcting orders with the caller's own model functions.
 
-Each round sends the open orders to a function in parallel tasks and writes the answers
-before anyone reads them, so an order is sent once per round (a task that Spark has to
-run again sends its orders again). An unreadable answer never fails the job.
+Each round sends the open orders to a function in parallel tasks and records the answers,
+so that an order is sent once per round, also if tasks or the whole job have to run again.
+An unreadable answer never fails the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import config
 from orderlake.functions import jsonx
+from orderlake.operators.calls import call_once, request_id
 from orderlake.operators.responses import PARSE_FAILURE_PREFIX, clean_text
-from orderlake.session import cut_lineage
+from orderlake.session import cut_lineage, scratch_path
 
 #: Characters kept of an answer that can't be read.
 EXCERPT = 300
@@ -31,22 +31,15 @@ class ModelRepair:
     attempts: DataFrame  # document_id, tentativo, passo, leggibile, esito, estratto
 
 
-def _ask(orders: DataFrame, call: Callable[..., str], attempt: int, arguments: list[str], name: str) -> DataFrame:
+def _ask(orders: DataFrame, call: Callable[..., str], attempt: int, arguments: list[str], name: str,
+         record: str) -> DataFrame:
     """``orders`` with the cleaned ``answer`` of the function, and ``_obj``, its JSON object (null: unreadable)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            answers = []
-            for row in batch[["document_id", *arguments]].itertuples(index=False):
-                try:
-                    answers.append(call(row[0], attempt, *row[1:]))
-                except Exception as err:
-                    answers.append(f"{type(err).__name__}: {err}")
-            yield batch.assign(raw_answer=answers)
-
-    columns = ["document_id", *arguments]
-    asked = orders.select(columns).mapInPandas(run, ", ".join(f"{c} string" for c in [*columns, "raw_answer"]))
-    answered = cut_lineage(asked.select(*columns, F.coalesce(clean_text(F.col("raw_answer")), F.lit(""))
-                                        .alias("answer")), name)
+    given = ["document_id", "attempt", *arguments]
+    orders = orders.select("document_id", F.lit(attempt).alias("attempt"), *arguments)
+    done = call_once(orders, given, call, record, name)
+    raw = F.coalesce("answer", "error", F.lit(""))
+    answered = cut_lineage(orders.withColumn("request_id", request_id(*given, kind=name)).join(done, "request_id").select(
+        "document_id", *arguments, F.coalesce(clean_text(raw), F.lit("")).alias("answer")), name)
     return jsonx.computed_once(answered, _obj=jsonx.strict_object(F.col("answer")))
 
 
@@ -60,18 +53,20 @@ def _attempt(answers: DataFrame, attempt: int, step: str, outcome: str) -> DataF
 
 def repair_with_models(orders: DataFrame, validator: Callable[[str, int, str], str],
                        corrector: Callable[[str, int, str, str], str],
-                       max_attempts: int = config.MAX_REPAIR_ATTEMPTS) -> ModelRepair:
+                       max_attempts: int = config.MAX_REPAIR_ATTEMPTS, record: str | None = None) -> ModelRepair:
     """Validate each order; while it is INVALID, correct and validate it again, ``max_attempts`` times at most.
 
     ``orders`` has ``document_id`` and ``order_json``. ``validator(document_id, attempt,
     order_json)`` answers with a JSON object holding ``validation_status``; anything but
     VALID or WARNING means INVALID, and so does an unreadable answer. ``corrector(document_id,
     attempt, order_json, report_json)`` answers with ``correggibile`` and ``ordine_corretto``;
-    unless ``correggibile`` is true, the order leaves the loop unchanged.
+    unless ``correggibile`` is true, the order leaves the loop unchanged. Calls are kept in the
+    folder ``record``: with the same folder, a run after a failure doesn't repeat answered ones.
     """
+    record = record or scratch_path(orders.sparkSession, "model-calls")
     validations, corrections, attempts = [], [], []
     for attempt in range(max_attempts + 1):
-        answers = _ask(orders, validator, attempt, ["order_json"], "model-validation")
+        answers = _ask(orders, validator, attempt, ["order_json"], "model-validation", record)
         status = jsonx.text_field(F.col("_obj"), "validation_status")
         unread = F.to_json(F.struct(F.lit("INVALID").alias("validation_status"), F.concat(
             F.lit(PARSE_FAILURE_PREFIX), F.substring("answer", 1, EXCERPT)).alias("motivo")))
@@ -83,7 +78,7 @@ def repair_with_models(orders: DataFrame, validator: Callable[[str, int, str], s
         if attempt == max_attempts:
             break
         answers = _ask(answers.where(F.col("status") == "INVALID"), corrector, attempt + 1,
-                       ["order_json", "report_json"], "model-correction")
+                       ["order_json", "report_json"], "model-correction", record)
         answers = answers.withColumn("correggibile", F.coalesce(
             F.try_variant_get("_obj", "$.correggibile", "boolean"), F.lit(False)))
         corrections.append(answers.select("document_id", F.lit(attempt + 1).alias("tentativo"), "correggibile"))
