@@ -1,15 +1,16 @@
-"""Scoring documents with a bigram model kept in a compact trie.
-
-Documents are read in blocks of some million tokens. Each block tells which n-grams it has,
-and how often they occur in its training documents. Summed over all blocks, the counts go
-back to each block that asked, and there make up its part of the model: a trie
-over those n-grams, which scores the block's documents. So a task holds one block and
-what it needs of the model, however large the corpus and its vocabulary are.
+"""Scoring documents with a bigram model kept in compact tries.
+
+The words of all documents, by hash, are dealt to parts, each with a range of words and all
+that comes after them. Documents are read in blocks, and each block sends every part the
+n-grams that it has there, with their counts in training documents. A part adds these up, builds
+its trie of the whole corpus' training n-grams, and answers each block's n-grams from it. With the
+answers a block scores its documents. So a task holds one block, or one part of the model,
+however large the corpus and its vocabulary are.
 """
 
 from __future__ import annotations
 
-import tempfile
+import mmap
 from collections.abc import Iterator
 from itertools import count
 
@@ -23,14 +24,17 @@ from pyspark.sql import functions as F
 
 from orderlake.session import cut_lineage
 
-BLOCK_TOKENS = 2_000_000
-#: N-grams that one task sums up, about.
-PART_NGRAMS = 4_000_000
+BLOCK_TOKENS = 750_000
+#: Bytes of text whose n-grams one part of the model holds, about.
+PART_BYTES = 16 << 20
 #: How many observations the unigram estimate is worth in a bigram estimate.
 PRIOR = 20.0
-#: Steps of the quantised log10 probabilities.
-STEPS = 1 << 16
+#: Quantised log10 probabilities: this many steps from ``LEAST`` to 0.
+STEPS = (1 << 16) - 2
+LEAST = -12.0
 END = b"\n"  #: no word contains a line feed
+HALF = np.uint64(32)
+LOW = np.uint64((1 << 32) - 1)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -54,11 +58,17 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, "<u8"), dtype=np.uint64)
 
 
-class EliasFano:
-    """A non-decreasing sequence: low bits as they are, high bits as gaps in a bit string.
+def mapped(values: np.ndarray) -> np.ndarray:
+    """A copy in mapped memory of its own, which goes back to the system with the last use."""
+    if not len(values):
+        return values
+    memory = mmap.mmap(-1, values.nbytes)
+    memory.write(np.ascontiguousarray(values).tobytes())
+    return np.frombuffer(memory, values.dtype)
 
-    ``save`` writes its arrays to a file and maps them back from it.
-    """
+
+class EliasFano:
+    """A non-decreasing sequence: low bits as they are, high bits as gaps in a bit string."""
 
     def __init__(self, values: np.ndarray):
         n, top = len(values), int(values[-1]) + 1 if len(values) else 1
@@ -70,15 +80,7 @@ class EliasFano:
         self.high = np.packbits(bits, bitorder="little")
         self.zeros = np.concatenate([[0], np.cumsum(64 - bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))])
         self.n = n
-
-    def save(self, file) -> None:
-        for name in ("low", "high", "zeros"):
-            values = getattr(self, name)
-            if len(values):
-                at = file.seek(-(-file.seek(0, 2) // 8) * 8)
-                file.write(values.tobytes())
-                file.flush()
-                setattr(self, name, np.memmap(file, values.dtype, "r", at, len(values)))
+        self.low, self.high, self.zeros = mapped(self.low), mapped(self.high), mapped(self.zeros)
 
     def _bucket(self, high: np.ndarray) -> np.ndarray:
         """How many values have smaller high bits."""
@@ -110,56 +112,55 @@ class EliasFano:
 
 
 class Trie:
-    """Two levels: words with their log10 probability and back-off weight, and their successors.
+    """The words of one part of the model, and the words seen after each of them.
 
-    ``pointers`` say where each word's successors start. A successor is stored relative to its
-    context: as its number plus the context's share of the number line, so that the
-    whole level never decreases. Probabilities are kept as steps between the least and
-    the greatest.
+    A successor is stored relative to its context: the place of the context above, the word
+    below. The whole level never decreases, and its high bits are the pointers that lead
+    from a context to its successors.
     """
 
-    def __init__(self, n_words: int, pairs: np.ndarray, word_score: np.ndarray, back_off: np.ndarray,
-                 pair_score: np.ndarray, file=None):
-        context = pairs // np.uint64(n_words)
-        self.n_words = np.uint64(n_words)
-        self.pointers = EliasFano(np.searchsorted(context, np.arange(n_words + 1, dtype=np.uint64)).astype(np.uint64))
-        self.successors = EliasFano(pairs)
-        everything = np.concatenate([word_score, back_off, pair_score])
-        self.least, self.step = everything.min(), max(np.ptp(everything) / (STEPS - 1), 1e-12)
-        self.word_score, self.back_off, self.pair_score = (
-            np.round((x - self.least) / self.step).astype(np.uint16) for x in (word_score, back_off, pair_score))
-        if file is not None:
-            self.pointers.save(file)
-            self.successors.save(file)
-
-    def _value(self, steps: np.ndarray) -> np.ndarray:
-        return self.least + steps * self.step
-
-    def score(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after its context word."""
-        backed = self._value(self.back_off[context]) + self._value(self.word_score[word])
+    def __init__(self, contexts: np.ndarray, pairs: np.ndarray, log_share: np.ndarray):
+        self.contexts = mapped(contexts)
+        self.successors = EliasFano(self._relative(pairs)[0])
+        self.steps = mapped(1 + np.round((1 - log_share.clip(LEAST, 0) / LEAST) * STEPS).astype(np.uint16))
+
+    def _relative(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs as the level stores them, and which of them have a known context."""
+        wanted = (pairs >> HALF).astype(self.contexts.dtype)
+        place = np.minimum(np.searchsorted(self.contexts, wanted), max(len(self.contexts) - 1, 0))
+        known = self.contexts[place] == wanted if len(self.contexts) else np.zeros(len(pairs), dtype=bool)
+        return place.astype(np.uint64) << HALF | pairs & LOW, known
+
+    def look_up(self, pairs: np.ndarray) -> np.ndarray:
+        """The quantised share that each pair has of its context, from 1; 0 if it was never seen."""
         if not self.successors.n:
-            return backed
-        at, found = self.successors.successor(context.astype(np.uint64) * self.n_words + word.astype(np.uint64))
-        return np.where(found, self._value(self.pair_score[np.minimum(at, self.successors.n - 1)]), backed)
+            return np.zeros(len(pairs), dtype=np.uint16)
+        relative, known = self._relative(pairs)
+        at, found = self.successors.successor(relative)
+        return np.where(found & known, self.steps[np.minimum(at, self.successors.n - 1)], np.uint16(0))
 
 
-def pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    x = a * np.uint64(0x9E3779B97F4A7C15) + (b ^ (b >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(29))
+def share_of(steps: np.ndarray) -> np.ndarray:
+    """The share that a quantised value stands for."""
+    return np.where(steps > 0, 10 ** (LEAST * (1 - (steps - 1.0) / STEPS)), 0.0)
 
 
-def block_pairs(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context of every token: the token before it, or the end mark before the first."""
-    return np.concatenate([[end], ids[:-1]]).astype(np.int64), ids.astype(np.int64)
+def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of their counts."""
+    every, numbers = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    if not len(every):
+        return every, numbers
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1])))
+    return every[starts], np.add.reduceat(numbers[order], starts)
 
 
-def read_block(docs: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted word hashes, token numbers into them, and tokens and training flag of each document."""
+def read_block(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted word hashes, each token's place among them, and the number of tokens of each text."""
     numbers: dict[bytes, int] = {END: 0}
     tokens, lengths = [], []
-    for text, _ in docs:
+    for text in texts:
         words = (text or b"").lower().split()
         tokens.extend([numbers.setdefault(w, len(numbers)) for w in words])
         tokens.append(0)
@@ -168,8 +169,19 @@ def read_block(docs: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     order = np.argsort(hashes)
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
-    return (hashes[order], rank[np.array(tokens, dtype=np.int64)].astype(np.uint32), np.array(lengths),
-            np.array([t for _, t in docs], dtype=bool))
+    return hashes[order], rank[np.array(tokens, dtype=np.int64)].astype(np.uint32), np.array(lengths)
+
+
+def block_pairs(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a block by key, the places of context and word of each, and each token's pair.
+
+    A key is half of the context's hash, then half of the word's. The context of a text's
+    first word is the end mark.
+    """
+    end = np.searchsorted(hashes, np.uint64(xxhash.xxh64_intdigest(END)))
+    before = np.concatenate([[end], ids[:-1]]).astype(np.int64)
+    keys, first, place = np.unique((hashes[before] >> HALF) << HALF | hashes[ids] >> HALF, return_index=True, return_inverse=True)
+    return keys, before[first], ids[first].astype(np.int64), place
 
 
 def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,106 +192,104 @@ def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str
     probability by smoothed word counts) and ``score`` (by the bigram model). A bigram's estimate is
     its count plus ``PRIOR`` times the word's own estimate, over the context's count plus ``PRIOR``.
     Null and blank texts are just an end mark. If nothing is learned from, all counts are 0.
+    Repeated rows are learned from and scored as often as they occur.
     """
-    spark = df.sparkSession
     rows = df.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"),
                      F.col(text).cast("binary").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (8 * PART_NGRAMS) + 1)
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+
+    from pyspark.sql.pandas.types import to_arrow_type
+    batch_key = to_arrow_type(rows.schema["key"].dataType)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blocks with the same rows stay apart.
         names = (f"{TaskContext.get().partitionId()}-{i}" for i in count())
-        keys, docs, held = [], [], 0
+        keys, texts, learned, held = [], [], [], 0
+
+        def block() -> pa.RecordBatch:
+            hashes, ids, lengths = read_block(texts)
+            return pa.RecordBatch.from_pydict({
+                "block": [next(names)], "hashes": [pack_sorted(hashes)], "ids": [pack(ids)],
+                "lengths": [pack(lengths.astype("<i8"))], "learned": [pack(np.array(learned, dtype="u1"))], "docs": [keys]},
+                schema=pa.schema([("block", pa.string()), *[(c, pa.binary()) for c in ("hashes", "ids", "lengths", "learned")],
+                                  ("docs", pa.list_(batch_key))]))
+
         for batch in batches:
             for k, learn, text in zip(*batch.columns):
                 keys.append(k.as_py())
-                docs.append((text.as_py(), learn.as_py()))
-                held += len(docs[-1][0] or b"") // 6 + 1
+                texts.append(text.as_py())
+                learned.append(learn.as_py())
+                held += len(texts[-1] or b"") // 6 + 1
                 if held >= BLOCK_TOKENS:
-                    yield from describe(next(names), keys, docs)
-                    keys, docs, held = [], [], 0
-        if docs:
-            yield from describe(next(names), keys, docs)
-
-    def describe(name: str, keys: list, docs: list) -> Iterator[pa.RecordBatch]:
-        hashes, ids, lengths, train = read_block(docs)
-        learned = np.repeat(train, lengths)
-        end = int(np.searchsorted(hashes, np.uint64(xxhash.xxh64_intdigest(END))))
-        before, now = block_pairs(ids, end)
-        pairs, place = np.unique(before * len(hashes) + now, return_inverse=True)
-        counts = (np.bincount(now[learned], minlength=len(hashes)), np.bincount(place[learned], minlength=len(pairs)))
-        pair_keys = pair_hash(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)])
-        order = np.argsort(pair_keys)
-        out = {"block": [name], "part": [-1], "keys": [pack_sorted(hashes)], "words": [pack(ids)],
-               "counts": [pack(lengths.astype("<i8"))], "docs": [keys]}
-        for level, sorted_keys, n in ((0, hashes, counts[0]), (1, pair_keys[order], counts[1][order])):
-            # Equal shares of the hash range, so equal keys of all blocks meet in one part.
-            share = (sorted_keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            cuts = np.searchsorted(share, np.arange(parts + 1, dtype=np.uint64))
-            for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if b > a:
-                    for column, value in (("block", name), ("part", 2 * p + level), ("keys", pack_sorted(sorted_keys[a:b])),
-                                          ("words", None), ("counts", pack(n[a:b].astype("<u4"))), ("docs", None)):
-                        out[column].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("block", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("words", pa.binary()),
-            ("counts", pa.binary()), ("docs", pa.list_(batch_key))]))
+                    yield block()
+                    keys, texts, learned, held = [], [], [], 0
+        if texts:
+            yield block()
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    batch_key = to_arrow_type(rows.schema["key"].dataType)
-    told = cut_lineage(rows.mapInArrow(
-        read, f"block string, part int, keys binary, words binary, counts binary, docs array<{kind}>"), "ngrams")
-
-    def total(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        keys = [unpack_sorted(k.as_py()) for k in table["keys"]]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([unpack(c.as_py(), "<u4") for c in table["counts"]])
-        summed = np.bincount(place, weights=counts, minlength=len(distinct)).astype("<u8")
-        answers = np.split(summed[place], np.cumsum([len(k) for k in keys])[:-1])
+    blocks = cut_lineage(rows.mapInArrow(
+        read, f"block string, hashes binary, ids binary, lengths binary, learned binary, docs array<{kind}>"), "blocks")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                hashes, ids, lengths = unpack_sorted(row["hashes"]), unpack(row["ids"], "<u4"), unpack(row["lengths"], "<i8")
+                learned = np.repeat(unpack(row["learned"], "u1") > 0, lengths)
+                keys, _, _, place = block_pairs(hashes, ids)
+                levels = [(hashes, np.bincount(ids[learned], minlength=len(hashes))),
+                          (keys, np.bincount(place[learned], minlength=len(keys)))]
+                out = {"block": [row["block"]] * parts, "part": list(range(parts))}
+                for name, (values, n) in zip(("word", "pair"), levels):
+                    # Equal shares of the hash range: a word and all that follows it meet in one part.
+                    share = (values >> HALF) * np.uint64(parts) >> HALF
+                    cuts = np.searchsorted(share, np.arange(parts + 1, dtype=np.uint64))
+                    out[f"{name}s"] = [pack_sorted(values[a:b]) for a, b in zip(cuts, cuts[1:])]
+                    out[f"{name}_counts"] = [pack(n[a:b].astype("<u4")) for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("block", pa.string()), ("part", pa.int32()), *[
+                    (c, pa.binary()) for c in ("words", "word_counts", "pairs", "pair_counts")]]))
+
+    def answer(table: pa.Table) -> pa.Table:
+        each = lambda name, read: [read(value.as_py()) for value in table[name]]
+        counts = lambda data: unpack(data, "<u4")
+        asked = each("words", unpack_sorted)
+        words, totals = add_up(asked, each("word_counts", counts))
+        word_totals = [pack(totals[np.searchsorted(words, w)].astype("<u8")) for w in asked]
+        contexts, first = np.unique(words >> HALF, return_index=True)
+        held = np.add.reduceat(totals, first) if len(first) else totals
+
+        asked = each("pairs", unpack_sorted)
+        pairs, seen = add_up(asked, each("pair_counts", counts))
+        pairs, seen = pairs[seen > 0], seen[seen > 0]
+        share = seen / (held[np.searchsorted(contexts, pairs >> HALF)] + PRIOR)
+        trie = Trie(contexts.astype(np.uint32), pairs, np.log10(share))
         n = table.num_rows
-        first = part % 2 == 0  # words: tell their number and sum once
         return pa.table({
-            "block": table["block"], "part": pa.array([part] * n, pa.int32()), "totals": pa.array([pack(a) for a in answers], pa.binary()),
-            "types": pa.array([int((summed > 0).sum()) if first else 0] * n, pa.int64()),
-            "tokens": pa.array([int(summed.sum()) if first else 0] * n, pa.int64())})
-
-    summed = cut_lineage(told.filter("part >= 0").select("block", "part", "keys", "counts").groupBy("part").applyInArrow(
-        total, "block string, part int, totals binary, types long, tokens long"), "totals")
-    corpus = summed.groupBy("part").agg(F.max("types").alias("types"), F.max("tokens").alias("tokens")).agg(
+            "block": table["block"], "part": table["part"], "totals": pa.array(word_totals, pa.binary()),
+            "shares": pa.array([pack(trie.look_up(p)) for p in asked], pa.binary()),
+            "types": pa.array([int((totals > 0).sum())] * n, pa.int64()), "tokens": pa.array([int(totals.sum())] * n, pa.int64())})
+
+    answers = cut_lineage(blocks.mapInArrow(
+        ask, "block string, part int, words binary, word_counts binary, pairs binary, pair_counts binary").groupBy("part").applyInArrow(
+        answer, "block string, part int, totals binary, shares binary, types long, tokens long"), "answers")
+    corpus = answers.groupBy("part").agg(F.max("types").alias("types"), F.max("tokens").alias("tokens")).agg(
         F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     n_types, n_tokens = int(corpus[0]), int(corpus[1])
 
-    def score(payload: pa.Table, answers: pa.Table) -> pa.Table:
-        row = payload.to_pylist()[0]
-        hashes, ids, lengths = unpack_sorted(row["keys"]), unpack(row["words"], "<u4"), unpack(row["counts"], "<i8")
-        levels = ([], [])
-        for part, totals in sorted(zip(answers["part"].to_pylist(), answers["totals"].to_pylist())):
-            levels[part % 2].append(unpack(totals, "<u8"))
-        word_count = np.concatenate(levels[0]).astype(np.float64)
-        end = int(np.searchsorted(hashes, np.uint64(xxhash.xxh64_intdigest(END))))
-        before, now = block_pairs(ids, end)
-        pairs, place = np.unique(before * len(hashes) + now, return_inverse=True)
-        order = np.argsort(pair_hash(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]))
-        pair_count = np.empty(len(pairs))
-        pair_count[order] = np.concatenate(levels[1])
-        word_score = np.log10((word_count + 1) / (n_tokens + n_types + 1))
-        seen = pair_count > 0
-        context, word = pairs[seen] // len(hashes), pairs[seen] % len(hashes)
-        estimate = (pair_count[seen] + PRIOR * 10 ** word_score[word]) / (word_count[context] + PRIOR)
-        with tempfile.TemporaryFile() as file:
-            trie = Trie(len(hashes), pairs[seen].astype(np.uint64), word_score,
-                        np.log10(PRIOR / (word_count + PRIOR)), np.log10(estimate), file)
-            by_pair = trie.score(pairs // len(hashes), pairs % len(hashes))
-            del trie
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        hashes, ids, lengths = unpack_sorted(row["hashes"]), unpack(row["ids"], "<u4"), unpack(row["lengths"], "<i8")
+        told = told.sort_by("part")
+        total = np.concatenate([unpack(t.as_py(), "<u8") for t in told["totals"]]).astype(np.float64)
+        share = share_of(np.concatenate([unpack(t.as_py(), "<u2") for t in told["shares"]]))
+        _, context, word, place = block_pairs(hashes, ids)
+        one = (total + 1) / (n_tokens + n_types + 1)
+        by_pair = np.log10(share + PRIOR / (total[context] + PRIOR) * one[word])
         starts = np.cumsum(lengths) - lengths
         add = lambda values: np.add.reduceat(values, starts)
         return pa.table({"key": pa.array(row["docs"], batch_key), "n_tokens": lengths,
-                         "n_known": add((word_count > 0)[now].astype(np.int64)), "base_score": add(word_score[now]),
+                         "n_known": add((total > 0)[ids].astype(np.int64)), "base_score": add(np.log10(one)[ids]),
                          "score": add(by_pair[place])})
 
-    scored = told.filter("part < 0").groupBy("block").cogroup(summed.select("block", "part", "totals").groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(answers.select("block", "part", "totals", "shares").groupBy("block")).applyInArrow(
         score, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(n_tokens).cast("long")).withColumnRenamed("key", key)

@@ -191,6 +191,15 @@ def test_scores_equal_brute_force(docs):
         assert math.isclose(r.base_score, base) and abs(r.score - score) < 1e-3 * len(w)
 
 
+def test_blocks_and_parts_change_no_score(docs, monkeypatch):
+    read = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6))
+                    for r in scoring.score_documents(docs, F.col("doc_id") % 3 != 1).collect()}
+    whole = read()
+    monkeypatch.setattr(scoring, "BLOCK_TOKENS", 60)
+    monkeypatch.setattr(scoring, "PART_BYTES", 900)
+    assert read() == whole
+
+
 def test_a_table_united_with_itself_is_scored_twice(docs):
     once = scoring.score_documents(docs, F.lit(True)).collect()
     twice = scoring.score_documents(docs.union(docs), F.lit(True)).collect()
