@@ -57,6 +57,39 @@ def star_slice(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
     )
 
 
+def star_totals(fact: DataFrame, dimensions: dict[str, DataFrame], attributes: list[str]) -> DataFrame:
+    """Lines, revenue, orders and average order value by attributes, with all subtotals.
+
+    ``dimensions`` maps a key column, the same in fact and dimension, to the dimension;
+    ``attributes`` are any of their columns. There is one row for each subset of the attributes
+    and combination of its values. ``livello`` names the subset, and attributes outside it are
+    null. Fact rows without a match have null attributes, which is a value like others. An
+    order with several values of an attribute counts under each of them.
+    """
+    rows = fact.select(_order_key().alias("_order"), F.col("Importo_Riga").alias("_amount"),
+                       *[F.col(key).alias(f"_key_{key}") for key in dimensions])
+    missing = list(attributes)
+    for key, dimension in dimensions.items():
+        own = [a for a in missing if a in dimension.columns]
+        missing = [a for a in missing if a not in own]
+        if own:
+            side = dimension.select(F.col(key).alias(f"_dim_{key}"), *[F.col(a).alias(f"_{a}") for a in own])
+            rows = rows.join(side, F.col(f"_key_{key}") == F.col(f"_dim_{key}"), "left")
+    if missing:
+        raise ValueError(f"no dimension has the attributes {missing}")
+    names = [f"_{a}" for a in attributes]
+    # An order's lines are added up first: each subtotal then reads fewer rows.
+    orders = rows.groupBy(*names, "_order").agg(F.count(F.lit(1)).alias("_lines"), _revenue("_amount").alias("_revenue"))
+    levels = [F.when(F.grouping(name) == 0, F.lit(a)) for name, a in zip(names, attributes)]
+    totals = orders.cube(*names).agg(
+        F.concat_ws(",", *levels).alias("livello"), F.sum("_lines").alias("lines"), F.coalesce(
+            F.sum("_revenue"), F.lit(0)).alias("_total"), F.count_distinct("_order").alias("orders"))
+    return totals.select(
+        "livello", *[F.col(name).alias(a) for name, a in zip(names, attributes)], "lines",
+        F.col("_total").cast("double").alias("revenue"), "orders",
+        _ratio(F.col("_total"), F.col("orders")).alias("avg_order_value"))
+
+
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """Orders, customers, revenue and average order value, in one row."""
     orders = fact.groupBy("Origine_Dati", "Cliente_ID", "Numero_Ordine").agg(_revenue().alias("_rev"))

@@ -20,8 +20,8 @@ from orderlake.operators import outbox, outcomes, validation, warehouse
 from orderlake.operators.repair import validate_and_repair
 from orderlake.plans import gold
 from orderlake.plans.intake import priced_lines, routed
-from orderlake.session import cut_lineage, output_root
-from orderlake.sinks import writers
+from orderlake.session import cut_lineage, output_root, scratch_path
+from orderlake.sinks import releases, writers
 from orderlake.sources.tables import missing_path, read_silver, read_table, read_table_in_order
 
 #: Columns of the Silver tables that differ in name from the rows of ``outcomes.silver_tables``.
@@ -181,17 +181,12 @@ def silver_tables(spark: SparkSession, folder: str, out: str | None = None) -> D
     return _write_silver(IntakeRun(spark, folder), _out(spark, out, "silver"))
 
 
-def documents_to_gold(spark: SparkSession, folder: str, out: str | None = None, database: str = "default",
-                      run_ts: str = config.DEFAULT_RUN_TS,
-                      earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """From model answers to the star schema, all as catalog tables; returns the fact rows.
+def renewed_silver(spark: SparkSession, folder: str,
+                   earlier: tuple[DataFrame, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The Silver tables after this run: its orders replace their rows in those of earlier runs.
 
-    The orders of this run replace their rows in the Silver tables of earlier runs
-    (``earlier``: validation and correction; by default the folder's). The new Silver tables, the
-    four Gold tables and the orders that couldn't be read (``fact_rejects``) are saved in
-    ``database``, each replacing its former contents.
+    ``earlier`` are the former validation and correction tables, by default the folder's.
     """
-    target = _out(spark, out, "catalog")
     earlier = earlier or tuple(read_table(spark, folder, name) for name in SILVER_TABLES)
     rows = cut_lineage(outcomes.silver_tables(IntakeRun(spark, folder).repairs), "silver")
     answered = read_table(spark, folder, "raw_extractions").select("document_id").distinct()
@@ -200,7 +195,20 @@ def documents_to_gold(spark: SparkSession, folder: str, out: str | None = None,
         new = rows.where(F.col("table_name") == name).withColumnsRenamed(names).drop("table_name")
         kept = before.join(answered, "document_id", "left_anti").select(*new.columns)
         renewed[name] = cut_lineage(kept.unionByName(new), name)  # ``before`` may be the table to replace
-    for name, df in renewed.items():
+    return renewed
+
+
+def documents_to_gold(spark: SparkSession, folder: str, out: str | None = None, database: str = "default",
+                      run_ts: str = config.DEFAULT_RUN_TS,
+                      earlier: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """From model answers to the star schema, all as catalog tables; returns the fact rows.
+
+    The Silver tables (see ``renewed_silver``), the four Gold tables and the orders that
+    couldn't be read (``fact_rejects``) are saved in ``database``, each replacing its
+    former contents.
+    """
+    target = _out(spark, out, "catalog")
+    for name, df in renewed_silver(spark, folder, earlier).items():
         writers.save_table(df, f"{database}.{name}", f"{target}/{name}")
     build = GoldBuild(spark, folder, run_ts, read_silver(spark, *[f"{database}.{name}" for name in SILVER_TABLES]))
     for name, df in {**build.tables, "fact_rejects": build.rejects}.items():
@@ -208,6 +216,21 @@ def documents_to_gold(spark: SparkSession, folder: str, out: str | None = None,
     return spark.read.table(f"{database}.{config.FACT_TABLE}")
 
 
+def gold_versions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the star schema of the stored orders, then that with this run's orders; report what changed.
+
+    Readers of ``out`` get all four tables of one version (``releases.read_version``).
+    """
+    target = out or scratch_path(spark, "gold-versions")
+    silver = tuple(renewed_silver(spark, folder).values())
+    numbers = [releases.publish_version(build.tables, target)
+               for build in (GoldBuild(spark, folder), GoldBuild(spark, folder, silver=silver))]
+    report = [releases.version_changes(spark, target, n).select(
+        F.lit(n).alias("versione"), "table_name", "row_count", F.col("added").alias("aggiunte"),
+        F.col("removed").alias("tolte")) for n in numbers]
+    return report[0].unionByName(report[1])
+
+
 def _erp_file_frame(run: IntakeRun, run_ts: str) -> DataFrame:
     rows = outcomes.erp_rows(run.repairs, run.customers, run.products, run_ts)
     stamp = datetime.strptime(run_ts, "%Y-%m-%d %H:%M:%S").strftime("%Y%m%d_%H%M%S")

@@ -113,6 +113,15 @@ def star_slice(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.star_slice(fact(spark, folder), dim_products(spark, folder))
 
 
+def star_totals(spark: SparkSession, folder: str,
+                attributes: tuple[str, ...] = ("Categoria", "Provincia", "Anno")) -> DataFrame:
+    """Revenue and orders by attributes of customers, products and dates, with every subtotal."""
+    f = cut_lineage(fact(spark, folder), "fact")
+    return analytics.star_totals(f, {
+        "Cliente_ID": dim_customers(spark, folder), "Codice_Articolo": dim_products(spark, folder),
+        "Data_ID": warehouse.dim_dates(f)}, list(attributes))
+
+
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.kpi_summary(fact(spark, folder))
 
