@@ -173,4 +173,4 @@ def test_numbers_of_any_size_are_numeric(spark):
     from orderlake.sources.masters import unique_products
     facts = validation.line_facts(lines, unique_products(products(spark)))
     got = {(r["line_number"], r["issue"]) for r in validation.check_numbers(facts).collect()}
-    assert got == {(4, "QTY_INVALID"), (5, "NUMBER_INVALID")}
+    assert got == {(3, "AMOUNT_MISMATCH"), (4, "QTY_INVALID"), (4, "AMOUNT_MISMATCH"), (5, "NUMBER_INVALID")}
