@@ -59,16 +59,17 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict:
     """Centroids per language, from a bounded sample of labelled texts.
 
     The sample is chosen by a hash of the text, so it doesn't depend on the order of
-    rows; each language gives about ``MAX_TEXTS_PER_LANGUAGE`` texts, or all it has.
+    rows; each language gives about ``MAX_TEXTS_PER_LANGUAGE`` different texts, or all it has.
+    Repeated texts count once.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return {"langs": [], "idf": np.ones(DIMENSIONS, np.float32)}
     share = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, min(1.0, MAX_TEXTS_PER_LANGUAGE / n))])
     rank = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    sample = rows.filter(rank < share[F.col("lang")])
+    sample = rows.filter(rank < share[F.col("lang")]).dropDuplicates()
 
     def document_frequency(pdf: pd.DataFrame) -> pd.DataFrame:
         found = sum((counts(t) > 0).astype(np.int64) for t in pdf["text"])

@@ -230,6 +230,17 @@ def test_language(spark):
     assert {r.nearest_lang for r in language.identify(asked, language.fit(df.limit(0))).collect()} == {"und"}
 
 
+def test_languages_of_repeated_texts_are_learned(spark, monkeypatch):
+    # Made up: each language repeats one sentence far more often than texts are sampled.
+    monkeypatch.setattr(language, "MAX_TEXTS_PER_LANGUAGE", 5)
+    texts = {"en": "the weather was never good here", "de": "das Wetter war hier niemals schön", "it": "il tempo qui non era mai bello"}
+    rows = [(t, lang) for lang, t in texts.items() for _ in range(200)] + [(f"the town number {i}", "en") for i in range(100)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert model["langs"] == ["de", "en", "it"]
+    asked = spark.createDataFrame([(texts["de"],), (texts["it"],)], "text string")
+    assert [r.nearest_lang for r in language.identify(asked, model).collect()] == ["de", "it"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (quality.drop_rejected(none), simhash.near_duplicates(none), sharding.assign_shards(none, "doc_id", 4),
