@@ -9,17 +9,20 @@ records can go through the same parsing, validation and repair.
 Classification scores the opening lines (before the line table) against a
 fixed table of weighted keywords: tokens are exploded, joined with the small
 keyword table, summed per type, and the best type wins with confidence equal
-to its share of the score.
+to its share of the score. That share says which of two labels is surer, but not how
+often such a label is right: ``calibrate`` learns this from documents with known types.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import iso_date, tidy_date
 from orderlake.functions.text import strip_ws
 from orderlake.operators.matching import match_products
+from orderlake.session import cut_lineage
 
 # Weighted keywords of each request type, as they appear in Italian purchase
 # documents: (keyword, type, weight).
@@ -49,8 +52,26 @@ def _intent_text(body):
     return F.regexp_replace(head, r"(?im)^(da|p\.?\s*iva|rif\.?\s*ordine|data):.*$", "")
 
 
-def classify_documents(docs: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Request type and confidence per document; no keyword at all means human review."""
+def calibrate(classified: DataFrame, known: DataFrame) -> IsotonicRegressionModel | None:
+    """How often labels of each confidence are right; null if no document's type is known.
+
+    ``classified`` is the uncalibrated result of ``classify_documents``, and ``known`` has
+    ``document_id`` and ``label``. The share of right labels never falls as confidence grows.
+    """
+    right = F.coalesce(F.col("tipo") == F.col("label"), F.lit(False)).cast("double")
+    past = cut_lineage(classified.join(known, "document_id").groupBy("confidenza").agg(
+        F.avg(right).alias("right"), F.count(F.lit(1)).cast("double").alias("n")), "past-labels")
+    if past.isEmpty():
+        return None
+    return IsotonicRegression(featuresCol="confidenza", labelCol="right", weightCol="n").fit(past)
+
+
+def classify_documents(docs: DataFrame, keywords: DataFrame,
+                       calibration: IsotonicRegressionModel | None = None) -> DataFrame:
+    """Request type and confidence per document; no keyword at all means human review.
+
+    With a ``calibration`` the confidence is the expected share of right labels.
+    """
     distinct = docs.select("document_id", "body_text").dropDuplicates(["document_id"])
     tokens = distinct.select(
         "document_id",
@@ -62,11 +83,14 @@ def classify_documents(docs: DataFrame, keywords: DataFrame) -> DataFrame:
         F.max_by(F.struct("score", "tipo"), F.struct("score", "tipo")).alias("_best"),
         F.sum("score").alias("_total"))
     out = distinct.select("document_id").join(best, "document_id", "left")
-    return out.select(
+    labelled = out.select(
         "document_id",
         F.coalesce(F.col("_best.tipo"), F.lit("umano")).alias("tipo"),
         F.coalesce(F.round(F.col("_best.score") / F.col("_total"), 2), F.lit(0.0)).alias("confidenza"),
     )
+    if calibration is None:
+        return labelled
+    return calibration.transform(labelled).select("document_id", "tipo", F.round("prediction", 2).alias("confidenza"))
 
 
 def _labelled(body, label_re: str):
@@ -109,14 +133,15 @@ def extract_order_fields(docs: DataFrame) -> DataFrame:
                                   "quantita:decimal(12,3),unita:string>>")).alias("righe"))
 
 
-def document_text_intake(docs: DataFrame, keywords: DataFrame, products_unique: DataFrame) -> DataFrame:
+def document_text_intake(docs: DataFrame, keywords: DataFrame, products_unique: DataFrame,
+                         calibration: IsotonicRegressionModel | None = None) -> DataFrame:
     """Typed extraction record per document, as an extraction model would answer.
 
     Lines of orders and quotes are matched to the catalog (code first, then
     description) and priced at list; ``answer_json`` is the record as JSON, in
     the answer shape the parsing and validation steps read.
     """
-    cls = classify_documents(docs, keywords)
+    cls = classify_documents(docs, keywords, calibration)
     fields = extract_order_fields(docs)
     lines = fields.select("document_id", F.posexplode("righe").alias("_pos", "_l")).select(
         "document_id", (F.col("_pos") + 1).cast("int").alias("line_number"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,20 @@ def inbound(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "inbound_documents")
 
 
+def past_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Request type of each document that the extraction model has answered."""
+    return typemodel.answer_labels(responses.parse_answers(responses.latest_answers(raw_answers(spark, folder))))
+
+
+def calibration(spark: SparkSession, folder: str) -> IsotonicRegressionModel | None:
+    """How far labels from document text agree with past answers, by their confidence."""
+    labelled = textintake.classify_documents(inbound(spark, folder), textintake.keyword_table(spark))
+    return textintake.calibrate(labelled, past_types(spark, folder))
+
+
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Request type and confidence of each inbound document from its text."""
-    return textintake.classify_documents(inbound(spark, folder), textintake.keyword_table(spark))
+    """Request type of each inbound document from its text, and how likely it is right."""
+    return textintake.classify_documents(inbound(spark, folder), textintake.keyword_table(spark), calibration(spark, folder))
 
 
 def extract_order_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +40,7 @@ def extract_order_fields(spark: SparkSession, folder: str) -> DataFrame:
 def document_text_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Typed extraction records from document text, matched and priced against the catalog."""
     return textintake.document_text_intake(inbound(spark, folder), textintake.keyword_table(spark),
-                                           products_unique(spark, folder))
+                                           products_unique(spark, folder), calibration(spark, folder))
 
 
 def document_type_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +48,7 @@ def document_type_model(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents whose id ends in '0' are held out from training.
     """
-    labels = typemodel.answer_labels(responses.parse_answers(responses.latest_answers(raw_answers(spark, folder))))
+    labels = past_types(spark, folder)
     held_out = F.col("document_id").endswith("0")
     return typemodel.document_type_model(inbound(spark, folder), labels, held_out)
 

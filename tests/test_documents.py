@@ -58,3 +58,22 @@ def test_empty_label_does_not_take_the_next_line(spark):
     rows = [("D1", "d.pdf", "Da:\nRif. ordine: PO-7\n")]
     row = textintake.extract_order_fields(spark.createDataFrame(rows, "document_id string, file_name string, body_text string")).first()
     assert "PO-7" not in str(row["cliente_raw"])
+
+
+def test_stated_confidence_is_the_share_of_right_labels(spark, data_root):
+    """Learned from documents whose id doesn't end in an even digit, and measured on the others."""
+    folder = f"{data_root}/sf0.01"
+    docs, keywords = documents.inbound(spark, folder), textintake.keyword_table(spark)
+    known = documents.past_types(spark, folder)
+    even = F.col("document_id").rlike("[02468]$")
+    learned = textintake.calibrate(textintake.classify_documents(docs, keywords), known.where(~even))
+    judged = textintake.classify_documents(docs, keywords, learned).join(known, "document_id").where(even).select(
+        "confidenza", (F.col("tipo") == F.col("label")).cast("int").alias("right")).collect()
+    assert len(judged) > 100
+    for low, high in ((0, 0.8), (0.8, 1.01), (0, 1.01)):
+        group = [r for r in judged if low <= r["confidenza"] < high]
+        if len(group) > 30:
+            assert abs(sum(r["confidenza"] for r in group) - sum(r["right"] for r in group)) / len(group) < 0.08
+    surely = [r for r in judged if r["right"]]
+    assert sum(r["confidenza"] >= 0.8 for r in surely) / len(surely) > 0.9  # few right labels go to people
+    assert textintake.calibrate(textintake.classify_documents(docs, keywords), known.limit(0)) is None
