@@ -139,12 +139,12 @@ def match_products(lines: DataFrame, products_unique: DataFrame,
     """Catalog code per line: exact code, else a unique best description match, else NON_TROVATO."""
     codes = products_unique.select(F.col("codice").alias("_cat_code"))
     n_products = products_unique.agg(F.count(F.lit(1))).scalar()
-    base = (
+    # Lines are read several times, and may come straight from answers that have yet to be parsed.
+    base = cut_lineage(
         lines.select("document_id", "line_number", strip_ws(F.col("codice")).alias("_code"),
                      word_tokens(F.col("descrizione_raw")).alias("_tokens"))
         .join(codes, F.col("_code") == F.col("_cat_code"), "left")
-        .withColumn("_tkey", _token_key(F.col("_tokens")))
-    )
+        .withColumn("_tkey", _token_key(F.col("_tokens"))), "lines-to-match")
     need_text = base.where(F.col("_cat_code").isNull() & (F.size("_tokens") > 0))
     scores = description_scores(need_text, products_unique, threshold)
     joined = base.join(scores, "_tkey", "left")
