@@ -27,9 +27,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
-    found = decontamination.find_passages(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark passage, whether or not their id is null or repeated."""
+    row = free_name(docs, "row")
+    told_apart = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text")))
+    found = decontamination.find_passages(told_apart, table(spark, sf_dir, "benchmark"), key=row)
+    return told_apart.join(found.filter(F.size("spans") > 0).select(row), row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
