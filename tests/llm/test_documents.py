@@ -241,6 +241,16 @@ def test_languages_of_repeated_texts_are_learned(spark, monkeypatch):
     assert [r.nearest_lang for r in language.identify(asked, model).collect()] == ["de", "it"]
 
 
+def test_leaks_without_an_id_are_dropped(spark, scratch):
+    passage = " ".join(f"question{i}" for i in range(30))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, passage), (None, PROSE), (3, passage + PROSE), (3, PROSE), (4, None), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("own"))
+    kept = corpus_pipeline.drop_leaks(spark, df, scratch)
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.filter("text is null or text not like 'question%'").collect()))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (quality.drop_rejected(none), simhash.near_duplicates(none), sharding.assign_shards(none, "doc_id", 4),
