@@ -62,12 +62,12 @@ def test_passages_equal_brute_force(spark, docs):
         assert (r.n_words, {i for s in r.spans for i in range(s.start, s.end)}, set(r["items"])) == (len(w), hit, found)
 
 
-def test_blocks_of_the_benchmark_give_the_same(spark, docs, monkeypatch):
+def test_a_crowded_filter_gives_the_same(spark, docs, monkeypatch):
     benchmark = spark.createDataFrame([(i, PROSE[i * 40:i * 40 + 120]) for i in range(9)], "item_id long, text string")
     read = lambda: {r.doc_id: (r.n_words, r.spans, sorted(r["items"])) for r in decontamination.find_passages(
         docs, benchmark).collect()}
     whole = read()
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 4)
     assert read() == whole
 
 
@@ -77,7 +77,7 @@ def test_rows_with_equal_or_no_keys_stay_apart(spark, monkeypatch):
     benchmark = spark.createDataFrame([(i, PROSE[i * 40:i * 40 + 120]) for i in range(9)], "item_id long, text string")
     read = lambda: sorted(map(repr, decontamination.find_passages(df, benchmark).collect()))
     whole = read()
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 4)
     assert len(whole) == len(rows) and read() == whole
 
 
