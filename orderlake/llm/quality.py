@@ -157,10 +157,12 @@ def drop_rejected(df: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_chars``, if there is such a column, follows the new text.
     """
-    chosen = free_name(df, "chosen")
+    # Apart from the text, the columns go through in one, so that none meets a statistic of its name.
+    rest = [c for c in df.columns if c != text]
+    packed = df.select(F.col(text).alias("text"), F.struct(*rest).alias("rest"))
     # A filter would be pushed below the columns that the verdict comes from, and compute each of
     # them again wherever it is used. Repeating a row once or not at all keeps them computed once.
-    kept = judge_documents(df, text).withColumn(chosen, F.explode(F.array_repeat(
+    kept = judge_documents(packed).withColumn("chosen", F.explode(F.array_repeat(
         F.lit(1), F.when(F.col("kept"), 1).otherwise(0))))
     own = {text: F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return kept.select(*[own[c].alias(c) if c in own else F.col(c) for c in df.columns])
+    return kept.select(*[own[c].alias(c) if c in own else F.col("rest")[c].alias(c) for c in df.columns])

@@ -217,7 +217,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", *,
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
-    """Keep one document of each group: the one with the smallest key."""
-    first, mark = free_name(df, "first_key"), near_duplicates(df, key, text, **how)
-    first_keys = mark.filter(F.col(key) == F.col("component_id")).select(F.col(key).alias(first))
-    return df.join(first_keys, F.col(key) == F.col(first), "left_semi")
+    """Keep one document of each group: the one with the smallest key, null keys last.
+
+    Rows with equal or null keys are told apart by their text. Of rows equal in both, one
+    stays. ``df`` is read more than once.
+    """
+    row = free_name(df, "row")
+    told_apart = df.withColumn(row, F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"),
+                                             F.xxhash64(text).alias("text")))
+    marked = near_duplicates(told_apart, row, text, **how)
+    first = cut_lineage(marked.filter(F.col(row) == F.col("component_id")).groupBy(row).agg(
+        F.count(F.lit(1)).alias("n")), "kept-documents")
+    alone, repeated = (told_apart.join(first.filter(n).select(row), row, "left_semi") for n in ("n = 1", "n > 1"))
+    return alone.unionByName(repeated.dropDuplicates([row])).select(df.columns)

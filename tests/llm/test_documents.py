@@ -119,6 +119,28 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id for r in simhash.drop_near_duplicates(docs).collect()} == set(group.values())
 
 
+def test_documents_without_or_with_repeated_ids_are_kept_once(spark):
+    # Made-up texts that have nothing in common, and one that comes in two ids.
+    text = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(5)]
+    rows = [(None, text[0]), (None, text[1]), (3, text[1]), (4, text[2]), (4, text[2]), (4, text[3]), (5, text[4]), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("own"))
+    kept = simhash.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted((str(r.doc_id), str(r.text), r.row) for r in kept.collect()) == sorted(
+        (str(i), str(t), "own") for i, t in [(None, text[0]), (3, text[1]), (4, text[2]), (4, text[3]), (5, text[4]), (None, None)])
+
+
+def test_pipeline_keeps_columns_that_have_names_of_its_own(spark, scratch):
+    prose = [" ".join(f"House{i}{j} stood{j} near{i}{j} rivers{j}." for j in range(20)) for i in range(6)]
+    names = ["kept", "n_words", "target", "taken", "size", "row", "rest"]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(prose)], "doc_id long, text string, source string")
+    docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in names}).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, prose[5][100:300])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in result} == {0, 1, 2, 3, 4}
+    assert all(r[c] == f"{c}{r.doc_id}" for r in result for c in names)
+
+
 def test_shards(spark, docs):
     rows = sharding.assign_shards(docs, "doc_id", 3).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
