@@ -39,12 +39,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that is taken more than once is repeated.
     """
-    size, copy = free_name(docs, "size"), free_name(docs, "copy")
-    mixed = mixing.mix_sources(docs.withColumn(size, F.size(words(F.col("text")))), "source", "doc_id", size,
-                               SOURCE_WEIGHTS, whole=True)
-    copies = mixed.filter("taken > 0").withColumn(copy, F.explode(F.sequence(
-        F.lit(1), (F.col("taken") / F.col(size)).cast("int"))))
-    return copies.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    sized = docs.select("source", "doc_id", F.size(words(F.col("text"))).alias("size"), F.struct("*").alias("row"))
+    mixed = mixing.mix_sources(sized, "source", "doc_id", "size", SOURCE_WEIGHTS, whole=True)
+    return mixed.filter("taken > 0").select("row", F.explode(F.sequence(
+        F.lit(1), (F.col("taken") / F.col("size")).cast("int")))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
