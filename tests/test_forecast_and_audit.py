@@ -105,6 +105,29 @@ def test_context_equals_brute_force(spark, data_root, folder):
     assert len(rows) == len(want) and {tuple(r[:3]) for r in rows} == want
 
 
+def test_long_lines_and_descriptions_find_their_best_products(spark):
+    words = "aa bb cc dd ee ff gg hh ii jj kk ll".split()
+    texts = [" ".join(words[i:i + n]) for n in (1, 2, 4, 9, 10, 12) for i in range(0, 12, 2)]
+    catalog = products(spark).limit(0).unionByName(spark.createDataFrame(
+        [(f"P-{i:03}", text) for i, text in enumerate(texts * 2)], "codice string, descrizione string"), True)
+    docs = spark.createDataFrame([(f"D{i:02}", f"{text} zz") for i, text in enumerate(texts)],
+                                 "document_id string, body_text string")
+    want = set()
+    for i, text in enumerate(texts):
+        known = [(-len(set(t.split()) & set(text.split())), len(t.split()), f"P-{j:03}") for j, t in enumerate(texts * 2)]
+        want |= {(f"D{i:02}", code) for _, _, code in sorted(x for x in known if x[0] and -2 * x[0] >= x[1])[:5]}
+    rows = context.document_context(docs, unique(customers(spark), "id"), catalog).collect()
+    assert {(r["document_id"], r["chiave"]) for r in rows} == want and len(rows) == len(want)
+
+
+def test_products_with_the_same_words_are_not_all_compared(spark):
+    catalog = spark.createDataFrame([(f"P-{i:03}", ["steel", "screw", f"m{i}"]) for i in range(300)],
+                                    "codice string, _words array<string>")
+    line = spark.createDataFrame([("screw steel", ["screw", "steel"])], "_key string, _text array<string>")
+    found = context._by_groups(line, catalog.withColumn("_words", F.array_sort("_words")), 5)
+    assert found.selectExpr("sum(size(_found))").first()[0] == 5
+
+
 def test_context_reaches_the_extraction_function(spark):
     docs = spark.createDataFrame([("D1", "fer-0000002 | 3\nDa: ALFA forniture"), ("D2", "")],
                                  "document_id string, body_text string")
