@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.calls import call_once, request_id
-from orderlake.session import scratch_path
+from orderlake.session import cut_lineage, scratch_path
 
 DATA_URI_PREFIX = "data:application/pdf;base64,"
 
@@ -76,6 +76,7 @@ def batch_extract(requests: DataFrame, extract: Callable[..., dict], record: str
     """
     arguments = ["document_id", "file_name", "data_uri"] + ["context"] * ("context" in requests.columns)
     record = record or scratch_path(requests.sparkSession, "model-calls")
+    requests = cut_lineage(requests, "requests")  # read for the calls and for their answers
     done = call_once(requests, arguments, lambda *given: json.dumps(extract(*given)), record, "extract",
                      partitions=partitions)
     answer = F.from_json("answer", "raw_text string, input_tokens bigint, output_tokens bigint")

@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators import calls, extraction
 from tests.helpers import customers, products
@@ -86,3 +87,12 @@ def test_requests_state_the_size_of_the_context(spark):
     assert got["context_chars"] == size and got["data_uri"] == "data:application/pdf;base64," + base64.b64encode(
         b"%PDF" * 30).decode()
     assert extraction.model_requests(files, cu.limit(0), pu.limit(1)).first()["context_chars"] < size
+
+
+def test_requests_are_built_once(spark, scratch):
+    # Made up: file contents that differ each time they are computed.
+    requests = spark.range(3).select(F.col("id").cast("string").alias("document_id"), F.lit("a.pdf").alias("file_name"),
+                                     F.expr("uuid()").alias("data_uri"))
+    seen = {"raw_text": "read", "input_tokens": 1, "output_tokens": 1}
+    rows = extraction.batch_extract(requests, lambda document, name, uri: seen, f"file:{scratch}/record").collect()
+    assert sorted((r["document_id"], r["raw_text"]) for r in rows) == [("0", "read"), ("1", "read"), ("2", "read")]
