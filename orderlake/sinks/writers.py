@@ -29,6 +29,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+#: Most rows of a service CSV file; with those of the Gold fact it has about 90 MB.
+ROWS_PER_FILE = 500_000
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -82,9 +84,14 @@ def service_csv_frame(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, *[F.col(k) for k in keep])
 
 
-def write_service_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as service CSV files under ``path`` (replacing earlier contents)."""
-    service_csv_frame(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_service_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as service CSV files under ``path`` (replacing earlier contents).
+
+    Fields may hold line breaks, so that each file is read as a whole by one task: large
+    tables get more files, not larger ones.
+    """
+    service_csv_frame(df).write.mode("overwrite").options(**CSV_OPTIONS).option(
+        "maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_service_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -116,3 +116,14 @@ def test_failed_export_leaves_no_file(spark, scratch):
     with pytest.raises(Exception, match="broken row"):
         writers.write_csv_per_key(df, "file", ["id"], ["t"], f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out") or os.listdir(f"{scratch}/out") == []
+
+
+def test_large_service_csv_is_split_into_files(spark, scratch):
+    rows = spark.range(10, numPartitions=1).select("id", F.lit("two\nlines; \"quoted\"").alias("text"))
+    writers.write_service_csv(rows, f"{scratch}/csv", rows_per_file=4)
+    files = [name for name in os.listdir(f"{scratch}/csv") if name.endswith(".csv")]
+    assert len(files) == 3
+    for name in files:
+        with open(f"{scratch}/csv/{name}", "rb") as file:
+            assert file.read().startswith("﻿id;text\n".encode())
+    assert sorted(writers.read_service_csv(spark, f"{scratch}/csv", rows.schema).collect()) == sorted(rows.collect())
