@@ -51,8 +51,9 @@ def _by_groups(texts: DataFrame, products: DataFrame, n: int) -> DataFrame:
     groups = groups.withColumn("_shared", shared).where((F.col("_shared") > 0) & (F.col("_shared") * 2 >= F.col("_size")))
     best = _first(groups, n, "_group", "_size", "codice").groupBy("_group").agg(F.collect_list(
         F.struct((-F.col("_shared")).alias("order"), F.col("_size").alias("size"), "codice")).alias("_found"))
-    return texts.select("_key", F.explode(_word_groups(F.col("_text"))).alias("_group")).join(best, "_group").select(
-        "_key", "_found")
+    # The stored lines look small enough to broadcast, but their groups of words are many times larger.
+    return texts.select("_key", F.explode(_word_groups(F.col("_text"))).alias("_group")).join(
+        best.hint("merge"), "_group").select("_key", "_found")
 
 
 def _by_rare_words(texts: DataFrame, products: DataFrame, frequency: DataFrame) -> DataFrame:
