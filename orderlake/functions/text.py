@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WS = "[ \\t\\r\\n]"
-
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
+    return F.btrim(c, F.lit(" \t\r\n"))
 
 
 def is_blank(c: Column) -> Column:
     """True for null, empty or white-space-only text."""
-    return c.isNull() | (F.regexp_replace(c, r"\s+", "") == "")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def blank_to_null(c: Column) -> Column:

@@ -173,36 +173,33 @@ def normalise_name(c: Column, suffixes=config.LEGAL_SUFFIXES) -> Column:
     return F.trim(s)
 
 
-def _numbered_bigrams(names: DataFrame, bound: Fraction) -> DataFrame:
-    """Bigrams of each ``norm``, numbered by occurrence so repeats count as a multiset.
+def _placed_bigrams(names: DataFrame, bound: Fraction) -> DataFrame:
+    """Bigrams of each ``norm`` with their places in it.
 
-    The k-th occurrence of a bigram in a string becomes ``<bigram>#<k>``;
-    numbering is done with array functions inside the row, without a shuffle.
     Strings so short that a close partner may share no bigram also get an empty
     one, which brings them together.
     """
     n = F.length("norm")
-    grams = F.when(n >= 2, F.expr("transform(sequence(1, length(norm) - 1), i -> substring(norm, i, 2))")).otherwise(
-        F.array().cast("array<string>"))
-    numbered = F.transform(grams, lambda g, i: F.concat(
-        g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")))
+    grams = F.when(n >= 2, F.expr("transform(sequence(1, length(norm) - 1), i -> struct(i AS at, substring(norm, i, 2) AS gram))")
+                   ).otherwise(F.array().cast("array<struct<at:int,gram:string>>"))
     short = n * (2 * bound.numerator - bound.denominator) <= bound.denominator
-    numbered = F.when(short, F.array_append(numbered, F.lit(""))).otherwise(numbered)
-    return names.select("norm", digit_runs(F.col("norm")).alias("_sig"), n.alias("_len"),
-                        F.explode(numbered).alias("_gram"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("gram"))
+    return names.select("norm", digit_runs(F.col("norm")).alias("_sig"), n.alias("_len"), F.explode(
+        F.when(short, F.array_append(grams, empty)).otherwise(grams)).alias("_g")).select(
+        "norm", "_sig", "_len", F.col("_g.at").alias("_at"), F.col("_g.gram").alias("_gram"))
 
 
-def _prefix_rows(numbered: DataFrame, freq: DataFrame, bound: Fraction) -> DataFrame:
+def _prefix_rows(placed: DataFrame, freq: DataFrame, bound: Fraction) -> DataFrame:
     """Rarest bigrams of each string that any similar-enough partner must share.
 
     An edit changes at most two bigrams, so strings of length n within the bound
     share (2 * bound - 1) * n - 1 of them or more.
     """
-    ranked = numbered.join(freq, "_gram", "left").withColumn("_f", F.coalesce(F.col("_f"), F.lit(0)))
-    rank = F.row_number().over(Window.partitionBy("norm").orderBy("_f", "_gram"))
+    ranked = placed.join(freq, "_gram", "left").withColumn("_f", F.coalesce(F.col("_f"), F.lit(0)))
+    rank = F.row_number().over(Window.partitionBy("norm").orderBy("_f", "_gram", "_at"))
     keep = F.col("_len") - F.ceil(
         (F.col("_len") * (2 * bound.numerator - bound.denominator) - bound.denominator) / bound.denominator)
-    return ranked.withColumn("_r", rank).where(F.col("_r") <= keep).select("norm", "_sig", "_gram")
+    return ranked.withColumn("_r", rank).where(F.col("_r") <= keep).select("norm", "_sig", "_len", "_at", "_gram")
 
 
 def close_names(names: DataFrame, masters: DataFrame, min_similarity: float) -> DataFrame:
@@ -211,19 +208,29 @@ def close_names(names: DataFrame, masters: DataFrame, min_similarity: float) ->
     Both inputs have one column ``norm`` of distinct normalised names. Close names have the
     same sequence of digit runs and a similarity (1 - edit distance / longer length) of at
     least ``min_similarity``, which must be over 0.5. Equal names have similarity 1.
+
+    Names meet at a rare bigram and a length that is possible for a partner. Few bytes make
+    many comparisons here, so the rows are spread over all cores whatever their size.
     """
     bound = Fraction(str(min_similarity))
     if not Fraction(1, 2) < bound <= 1:
         raise ValueError(f"min_similarity must be over 0.5 and at most 1, not {min_similarity}")
-    grams = _numbered_bigrams(masters, bound)
+    a, b = bound.numerator, bound.denominator
+    spark = names.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    key = ["_sig", "_gram", "_m"]
+    grams = _placed_bigrams(masters, bound)
     freq = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_f"))
-    master_prefix = _prefix_rows(grams, freq, bound).withColumnRenamed("norm", "candidate")
-    pairs = _prefix_rows(_numbered_bigrams(names, bound), freq, bound).join(
-        master_prefix, ["_sig", "_gram"]).select("norm", "candidate").distinct()
-    longer, distance = F.greatest(F.length("norm"), F.length("candidate")), F.levenshtein("norm", "candidate")
+    right = _prefix_rows(grams, freq, bound).withColumnsRenamed({"norm": "candidate", "_at": "_place", "_len": "_m"})
+    left = _prefix_rows(_placed_bigrams(names, bound), freq, bound).withColumn("_m", F.explode(F.sequence(
+        F.ceil(F.col("_len") * a / b).cast("int"), F.floor(F.col("_len") * b / a).cast("int"))))
+    longer = F.greatest("_len", "_m")
+    edits = F.floor(longer * (b - a) / b).cast("int")  # a shared bigram moves by one place an edit at most
+    distance = F.call_function("levenshtein", F.col("norm"), F.col("candidate"), edits)  # -1 if there are more
     return (
-        pairs.withColumn("_longer", longer).withColumn("_d", distance)
-        .where((F.col("_longer") - F.col("_d")) * bound.denominator >= F.col("_longer") * bound.numerator)
+        left.repartition(parts, *key).join(right.repartition(parts, *key).hint("merge"), key)
+        .where(F.abs(F.col("_at") - F.col("_place")) <= edits)
+        .select("norm", "candidate", longer.alias("_longer"), distance.alias("_d")).where(F.col("_d") >= 0).distinct()
         .select("norm", "candidate", F.when(F.col("_longer") == 0, F.lit(1.0)).otherwise(
             1 - F.col("_d") / F.greatest("_longer", F.lit(1))).alias("similarity")))
 

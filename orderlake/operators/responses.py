@@ -26,7 +26,7 @@ def clean_text(raw: Column) -> Column:
     kept, a leading lower-case ``json`` is dropped, and it is stripped again.
     """
     t = strip_ws(raw)
-    inner = F.regexp_extract(t, r"(?s)^```(.*?)(?:```|\z)", 1)
+    inner = F.substring_index(F.substring(t, 4, 1 << 30), "```", 1)
     inner = F.when(inner.startswith("json"), F.substring(inner, 5, 1 << 30)).otherwise(inner)
     return F.when(t.startswith("```"), strip_ws(inner)).otherwise(t)
 
