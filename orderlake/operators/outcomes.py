@@ -2,7 +2,8 @@
 
 Orders are re-assembled into JSON once per document from their line rows;
 the lines of one order come from one answer, so the per-document collect is
-bounded by a single document's size.
+bounded by a single document's size. Tables with texts of each document are joined
+by sorting (``hint("merge")``): a broadcast would pass them through the driver.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def order_json(orders: DataFrame, lines: DataFrame) -> DataFrame:
     doc = F.struct(
         "tipo", "confidenza", "cliente_raw", "riferimento_cliente", "data_ordine", "partita_iva",
         righe.alias("righe"), "totale", "note", "fonte")
-    return orders.join(per_doc, "document_id", "left").select(
+    return orders.join(per_doc.hint("merge"), "document_id", "left").select(
         "document_id", "file_name", F.to_json(doc, JSON_OPTIONS).alias("order_json"))
 
 
@@ -40,7 +41,7 @@ def silver_tables(outcome: RepairOutcome) -> DataFrame:
     first = outcome.first
     first_json = order_json(first.orders, first.lines)
     validation_rows = first_json.join(
-        first.order_reports.select("document_id", "validation_status", "report_json"), "document_id"
+        first.order_reports.select("document_id", "validation_status", "report_json").hint("merge"), "document_id"
     ).select(
         F.lit("silver_validation").alias("table_name"), "document_id", "file_name",
         F.col("validation_status").alias("status"), "order_json",
@@ -49,8 +50,8 @@ def silver_tables(outcome: RepairOutcome) -> DataFrame:
     status = F.when(F.col("final_status").isin("VALID", "WARNING"), F.lit("CORRECTED")).otherwise(F.lit("MANUAL"))
     correction_rows = (
         outcome.summary.where(F.col("first_status") == "INVALID").select("document_id", "final_status")
-        .join(final_json, "document_id")
-        .join(outcome.final_reports.select("document_id", "report_json"), "document_id")
+        .join(final_json.hint("merge"), "document_id")
+        .join(outcome.final_reports.select("document_id", "report_json").hint("merge"), "document_id")
         .select(F.lit("silver_correction").alias("table_name"), "document_id", "file_name",
                 status.alias("status"), "order_json", F.col("report_json").alias("validation_json"))
     )
@@ -62,7 +63,8 @@ def review_queue(routed: DataFrame, outcome: RepairOutcome,
     """Documents for people: human-review routes, orders ending WARNING, orders still INVALID."""
     human = routed.where(F.col("route") == "umano").select(
         "document_id", F.lit("umano").alias("kind"), F.col("route_motivo").alias("reason"))
-    final = outcome.summary.join(outcome.final_reports.select("document_id", "review_required"), "document_id")
+    final = outcome.summary.join(
+        outcome.final_reports.select("document_id", "review_required").hint("merge"), "document_id")
     codes = F.array_sort(F.array_distinct(F.transform(
         F.col("review_required"), lambda x: F.regexp_replace(x, "^L[0-9]+:", ""))))
     warning = final.where(F.col("final_status") == "WARNING").select(
@@ -131,7 +133,7 @@ def erp_rows(outcome: RepairOutcome, customers_unique: DataFrame, products_uniqu
     """
     valid = outcome.summary.where(F.col("final_status") == "VALID").select("document_id")
     orders = outcome.final_orders.join(valid, "document_id", "left_semi").join(
-        outcome.final_reports.select("document_id", "matched_customer_id", "validation_status"), "document_id")
+        outcome.final_reports.select("document_id", "matched_customer_id", "validation_status").hint("merge"), "document_id")
     cust = customers_unique.select(F.col("id").alias("matched_customer_id"),
                                    F.col("ragione_sociale").alias("_cust_name"),
                                    F.col("partita_iva").alias("_cust_vat"))
@@ -140,7 +142,7 @@ def erp_rows(outcome: RepairOutcome, customers_unique: DataFrame, products_uniqu
     lines = outcome.final_lines.join(valid, "document_id", "left_semi").withColumn(
         "_code_t", strip_ws(F.col("codice")))
     df = (
-        lines.join(orders, "document_id")
+        lines.join(orders.hint("merge"), "document_id")
         .join(cust, "matched_customer_id", "left")
         .join(prod, F.col("_code_t") == F.col("_code"), "left")
     )

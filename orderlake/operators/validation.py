@@ -368,7 +368,7 @@ def _order_reports(ofacts: DataFrame, facts: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(line_struct)).alias("line_validations"),
     )
     empty = F.array().cast("array<string>")
-    df = ofacts.join(per_lines, "document_id", "left")
+    df = ofacts.join(per_lines.hint("merge"), "document_id", "left")  # as texts, they would pass through the driver
     errors = F.array_sort(F.concat(_labels(F.col("_order_issues"), "ERROR", None),
                                    F.coalesce(F.col("_line_errors"), empty)))
     warnings = F.array_sort(F.concat(_labels(F.col("_order_issues"), "WARNING", None),
