@@ -264,13 +264,14 @@ def _audit_records(run: IntakeRun) -> DataFrame:
     final_json = outcomes.order_json(run.repairs.final_orders, run.repairs.final_lines)
     finals = (
         run.repairs.summary.select("document_id", F.col("final_status").alias("stato_finale"))
-        .join(final_json.select("document_id", F.parse_json("order_json").alias("ordine_finale")), "document_id")
+        .join(final_json.select("document_id", F.parse_json("order_json").alias("ordine_finale")).hint("merge"),
+              "document_id")
         .join(run.repairs.final_reports.select(
-            "document_id", F.parse_json("report_json").alias("validazione_finale")), "document_id")
-        .join(hist, "document_id")
+            "document_id", F.parse_json("report_json").alias("validazione_finale")).hint("merge"), "document_id")
+        .join(hist.hint("merge"), "document_id")
     )
     return r.select("document_id", F.col("route").alias("tipo"), extraction.alias("estrazione")).join(
-        finals, "document_id", "left")
+        finals.hint("merge"), "document_id", "left")
 
 
 def audit_json_export(spark: SparkSession, folder: str, run_id: str | None = None,
