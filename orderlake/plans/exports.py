@@ -76,14 +76,19 @@ class GoldBuild:
     def rejects(self) -> DataFrame:
         return warehouse.fact_rejects(self.accepted)
 
-    @cached_property
-    def fact(self) -> DataFrame:
+    @property
+    def new_fact(self) -> DataFrame:
+        """The fact rows, computed by each reader."""
         headers = _optional_table(self.spark, self.folder, "order_headers", schemas.HEADER_SCHEMA, True)
         lines = _optional_table(self.spark, self.folder, "order_lines", schemas.LINE_SCHEMA, False)
         enriched = warehouse.enrich_history(lines, warehouse.unique_headers(headers), self.customers,
                                             self.products)
         docs = warehouse.fact_from_documents(self.accepted, self.customers, self.products, self.run_ts)
-        return cut_lineage(warehouse.fact_orders(docs, warehouse.fact_from_history(enriched)), "fact")
+        return warehouse.fact_orders(docs, warehouse.fact_from_history(enriched))
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return cut_lineage(self.new_fact, "fact")
 
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
@@ -94,6 +99,15 @@ class GoldBuild:
             config.DATE_DIM_TABLE: warehouse.dim_dates(self.fact),
         }
 
+    def to_publish(self) -> dict:
+        """The tables for ``releases.publish_version``, which writes the fact only once."""
+        return {
+            config.FACT_TABLE: self.new_fact,
+            config.CUSTOMER_DIM_TABLE: warehouse.dim_customers(self.customers),
+            config.PRODUCT_DIM_TABLE: warehouse.dim_products(self.products),
+            config.DATE_DIM_TABLE: lambda written: warehouse.dim_dates(written[config.FACT_TABLE]),
+        }
+
     def quality(self) -> DataFrame:
         t = self.tables
         return warehouse.quality_counts(t[config.FACT_TABLE], t[config.CUSTOMER_DIM_TABLE],
@@ -211,9 +225,13 @@ def documents_to_gold(spark: SparkSession, folder: str, out: str | None = None,
     for name, df in renewed_silver(spark, folder, earlier).items():
         writers.save_table(df, f"{database}.{name}", f"{target}/{name}")
     build = GoldBuild(spark, folder, run_ts, read_silver(spark, *[f"{database}.{name}" for name in SILVER_TABLES]))
-    for name, df in {**build.tables, "fact_rejects": build.rejects}.items():
+    fact = f"{database}.{config.FACT_TABLE}"
+    writers.save_table(build.new_fact, fact, f"{target}/{config.FACT_TABLE}")
+    build.fact = spark.read.table(fact)  # the other tables read the saved one
+    others = {name: df for name, df in build.tables.items() if name != config.FACT_TABLE}
+    for name, df in {**others, "fact_rejects": build.rejects}.items():
         writers.save_table(df, f"{database}.{name}", f"{target}/{name}")
-    return spark.read.table(f"{database}.{config.FACT_TABLE}")
+    return spark.read.table(fact)
 
 
 def gold_versions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -223,7 +241,7 @@ def gold_versions(spark: SparkSession, folder: str, out: str | None = None) -> D
     """
     target = out or scratch_path(spark, "gold-versions")
     silver = tuple(renewed_silver(spark, folder).values())
-    numbers = [releases.publish_version(build.tables, target)
+    numbers = [releases.publish_version(build.to_publish(), target)
                for build in (GoldBuild(spark, folder), GoldBuild(spark, folder, silver=silver))]
     report = [releases.version_changes(spark, target, n).select(
         F.lit(n).alias("versione"), "table_name", "row_count", F.col("added").alias("aggiunte"),

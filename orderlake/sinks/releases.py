@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs as filesystems
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,18 @@ def published_versions(root: str) -> list[int]:
     return sorted(int(f.base_name.removesuffix(".json")) for f in found if f.extension == "json")
 
 
-def publish_version(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> int:
-    """Write ``tables`` under ``root`` and make them the current version; return its number."""
+def publish_version(tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], root: str,
+                    fmt: str = "parquet") -> int:
+    """Write ``tables`` under ``root`` and make them the current version; return its number.
+
+    A table may be given as a function of the tables before it, as they were written.
+    """
     run = f"tables-{uuid.uuid4().hex}"
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table(written) if callable(table) else table
         sanitize_columns(df).write.mode("errorifexists").format(fmt).save(f"{root}/{run}/{name}")
+        written[name] = df.sparkSession.read.format(fmt).load(f"{root}/{run}/{name}")
     number = max(published_versions(root), default=0) + 1
     fs, folder = open_folder(root)
     fs.create_dir(f"{folder}/versions")
@@ -61,9 +69,13 @@ def version_changes(spark: SparkSession, root: str, number: int) -> DataFrame:
     tables, before = read_version(spark, root, number), read_version(spark, root, number - 1)
     changes = []
     for name, df in tables.items():
-        rows = df.withColumns({"_now": F.lit(1), "_before": F.lit(0)})
-        if name in before:
-            rows = rows.unionByName(before[name].withColumns({"_now": F.lit(0), "_before": F.lit(1)}), True)
+        if name not in before:  # all rows are new, so that none has to be compared
+            n = F.count(F.lit(1))
+            changes.append(df.agg(n.alias("row_count"), n.alias("added"), F.lit(0).cast("long").alias("removed")).select(
+                F.lit(name).alias("table_name"), "*"))
+            continue
+        rows = df.withColumns({"_now": F.lit(1), "_before": F.lit(0)}).unionByName(
+            before[name].withColumns({"_now": F.lit(0), "_before": F.lit(1)}), True)
         alike = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns if c not in ("_now", "_before")]).agg(
             F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
         total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")

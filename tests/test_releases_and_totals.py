@@ -61,3 +61,11 @@ def test_totals_equal_brute_force(spark):
     assert analytics.star_totals(fact.limit(0), dims, names).count() == 0
     with pytest.raises(ValueError, match="Colore"):
         analytics.star_totals(fact, dims, ["Colore"])
+
+
+def test_table_made_from_a_written_one(spark, scratch):
+    """A table may be derived from one that the same version has just written."""
+    root = f"{scratch}/derived"
+    number = releases.publish_version({"a": spark.range(3), "b": lambda written: written["a"].where("id > 0")}, root)
+    assert {name: df.count() for name, df in releases.read_version(spark, root, number).items()} == {"a": 3, "b": 2}
+    assert {tuple(r) for r in releases.version_changes(spark, root, number).collect()} == {("a", 3, 3, 0), ("b", 2, 2, 0)}
