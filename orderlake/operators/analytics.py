@@ -78,8 +78,10 @@ def star_totals(fact: DataFrame, dimensions: dict[str, DataFrame], attributes: l
     if missing:
         raise ValueError(f"no dimension has the attributes {missing}")
     names = [f"_{a}" for a in attributes]
-    # An order's lines are added up first: each subtotal then reads fewer rows.
-    orders = rows.groupBy(*names, "_order").agg(F.count(F.lit(1)).alias("_lines"), _revenue("_amount").alias("_revenue"))
+    # An order's lines are added up first: each subtotal then reads fewer rows. A task holds each of its
+    # orders once per subtotal, so it gets few of them.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2 ** min(len(names), 4)
+    orders = rows.repartition(parts, *names, "_order").groupBy(*names, "_order").agg(F.count(F.lit(1)).alias("_lines"), _revenue("_amount").alias("_revenue"))
     levels = [F.when(F.grouping(name) == 0, F.lit(a)) for name, a in zip(names, attributes)]
     totals = orders.cube(*names).agg(
         F.concat_ws(",", *levels).alias("livello"), F.sum("_lines").alias("lines"), F.coalesce(

@@ -247,14 +247,17 @@ def fact_orders(doc_fact: DataFrame, history_fact: DataFrame) -> DataFrame:
     Among rows of the same source, the row whose columns (in order, nulls
     first) are greatest wins. Rows with a null Riga_ID are kept once each.
     Both rules are one aggregation: the group key is the Riga_ID, plus the
-    whole row when the Riga_ID is null, so the inputs are read once.
+    whole row when the Riga_ID is null, so the inputs are read once. Nearly all
+    keys are unique: rows are dealt out by key first, and sorted only once, in
+    partitions of the shuffle's size instead of the input files'.
     """
     others = [n for n in schemas.FACT_NAMES if n != "Riga_ID"]
     both = (doc_fact.select(F.lit(1).alias("_prio"), *schemas.FACT_NAMES)
             .unionByName(history_fact.select(F.lit(0).alias("_prio"), *schemas.FACT_NAMES)))
     unkeyed = F.when(F.col("Riga_ID").isNull(), F.struct(*others))
     return (
-        both.groupBy(F.col("Riga_ID"), unkeyed.alias("_row"))
+        both.withColumn("_row", unkeyed).withColumn("_part", F.when(F.col("Riga_ID").isNull(), F.xxhash64("_row")))
+        .repartition("Riga_ID", "_part").groupBy("Riga_ID", "_part", "_row")
         .agg(F.max(F.struct("_prio", *others)).alias("_w"))
         .select("Riga_ID", *[F.col(f"_w.{c}").alias(c) for c in others])
         .select(*schemas.FACT_NAMES)

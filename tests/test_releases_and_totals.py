@@ -69,3 +69,11 @@ def test_table_made_from_a_written_one(spark, scratch):
     number = releases.publish_version({"a": spark.range(3), "b": lambda written: written["a"].where("id > 0")}, root)
     assert {name: df.count() for name, df in releases.read_version(spark, root, number).items()} == {"a": 3, "b": 2}
     assert {tuple(r) for r in releases.version_changes(spark, root, number).collect()} == {("a", 3, 3, 0), ("b", 2, 2, 0)}
+
+
+def test_totals_spread_over_many_tasks(spark):
+    """Each order counts once in every subtotal, so that a task gets few orders; the row is made up for the test."""
+    fact = spark.range(1).selectExpr("'o' Origine_Dati", "'c' Cliente_ID", "'n' Numero_Ordine", "1D Importo_Riga")
+    totals = analytics.star_totals(fact, {"Cliente_ID": spark.range(1).selectExpr("'c' Cliente_ID", "'MI' Provincia")}, ["Provincia"])
+    assert [r["orders"] for r in totals.collect()] == [1, 1]
+    assert "REPARTITION_BY_NUM" in totals._jdf.queryExecution().executedPlan().toString()
