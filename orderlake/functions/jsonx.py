@@ -2,8 +2,9 @@
 
 Spark's ``try_parse_json`` rejects single quotes, truncation and empty text but
 tolerates text after the first value. A text is accepted here only when it is
-exactly one JSON object: it must also parse when wrapped as the only element
-of an array and as the value of an object, which fails for any trailing text.
+exactly one JSON object: it must parse as the value of an object and also be the
+only element of an array, which fails for any trailing text. Elements are counted
+without building their values.
 """
 
 from __future__ import annotations
@@ -28,14 +29,9 @@ NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOA
 def strict_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
     t = strip_ws(text)
-    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    as_element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    ok = (
-        t.startswith("{")
-        & as_value.isNotNull()
-        & (F.size(F.try_variant_get(as_element, "$", "array<variant>")) == 1)
-    )
-    return F.when(ok, F.variant_get(as_value, "$.v", "variant"))
+    alone = t.startswith("{") & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
+    as_value = F.when(alone, F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))))
+    return F.variant_get(as_value, "$.v", "variant")
 
 
 def field(obj: Column, name: str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlake import config, schemas
 from orderlake.functions import jsonx
 from orderlake.functions.dates import date_key, iso_date, key_to_date
+from orderlake.session import cut_lineage
 from orderlake.sources.tables import STORED_ORDER
 
 
@@ -80,16 +81,17 @@ def enrich_history(lines: DataFrame, headers_unique: DataFrame,
     """Every history line with its header, customer flag and product data; orphans kept.
 
     Joins compare strings exactly. All three right sides are unique by key, so
-    the row count equals the lines' row count.
+    the row count equals the lines' row count. Customers are looked up per header,
+    of which there are fewer than lines.
     """
-    h = headers_unique.select("id_ordine", "riferimento_cliente", "id_cliente", "data_ordine")
     cust = customers_unique.select(F.col("id").alias("_cust_id"))
+    h = headers_unique.select("id_ordine", "riferimento_cliente", "id_cliente", "data_ordine").join(
+        cust, F.col("id_cliente") == F.col("_cust_id"), "left")
     prod = products_unique.select(F.col("codice").alias("_code"), "categoria", "prezzo_listino")
     out = (
         lines.select("id_riga", "id_ordine", "codice_articolo", "descrizione_articolo",
                      "quantita", "prezzo_unitario", "importo_riga")
         .join(h, "id_ordine", "left")
-        .join(cust, F.col("id_cliente") == F.col("_cust_id"), "left")
         .join(prod, F.col("codice_articolo") == F.col("_code"), "left")
     )
     return out.select(
@@ -264,6 +266,27 @@ def fact_orders(doc_fact: DataFrame, history_fact: DataFrame) -> DataFrame:
     )
 
 
+def fact_of_lines(doc_fact: DataFrame, lines: DataFrame, headers_unique: DataFrame,
+                  customers_unique: DataFrame, products_unique: DataFrame) -> DataFrame:
+    """``fact_orders`` of the document rows and the history lines.
+
+    Only rows that may share their id with another row are dealt out by id and compared. A
+    first pass over the ids alone, as 64-bit hashes, finds them; missing ids share one hash.
+    All other history lines become fact rows where they are.
+    """
+    docs = cut_lineage(doc_fact, "document-fact")
+    keyed = lines.withColumn("_key", F.xxhash64("id_riga"))
+    keys = keyed.select("_key").unionByName(docs.select(F.xxhash64("Riga_ID").alias("_key")))
+    shared = cut_lineage(keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                         .select("_key"), "shared-ids")
+
+    def history(kind: str) -> DataFrame:
+        return fact_from_history(enrich_history(
+            keyed.join(shared, "_key", kind), headers_unique, customers_unique, products_unique))
+
+    return fact_orders(docs, history("left_semi")).unionByName(history("left_anti"))
+
+
 # ---------------------------------------------------------------- counts
 
 def quality_counts(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_d: DataFrame) -> DataFrame:

@@ -81,10 +81,8 @@ class GoldBuild:
         """The fact rows, computed by each reader."""
         headers = _optional_table(self.spark, self.folder, "order_headers", schemas.HEADER_SCHEMA, True)
         lines = _optional_table(self.spark, self.folder, "order_lines", schemas.LINE_SCHEMA, False)
-        enriched = warehouse.enrich_history(lines, warehouse.unique_headers(headers), self.customers,
-                                            self.products)
         docs = warehouse.fact_from_documents(self.accepted, self.customers, self.products, self.run_ts)
-        return warehouse.fact_orders(docs, warehouse.fact_from_history(enriched))
+        return warehouse.fact_of_lines(docs, lines, warehouse.unique_headers(headers), self.customers, self.products)
 
     @cached_property
     def fact(self) -> DataFrame:

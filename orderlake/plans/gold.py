@@ -44,7 +44,10 @@ def history_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact(spark: SparkSession, folder: str, run_ts: str = config.DEFAULT_RUN_TS) -> DataFrame:
-    return warehouse.fact_orders(document_fact(spark, folder, run_ts), history_fact(spark, folder))
+    return warehouse.fact_of_lines(
+        document_fact(spark, folder, run_ts), read_table(spark, folder, "order_lines"),
+        warehouse.unique_headers(read_table_in_order(spark, folder, "order_headers")),
+        customers_unique(spark, folder), products_unique(spark, folder))
 
 
 # ---------------------------------------------------------------- registered jobs

@@ -159,3 +159,26 @@ def test_unique_masters_last_row_wins(spark):
     assert cu["CLI-1"]["cap"] == "00002"
     dims = warehouse.dim_customers(unique_customers(customers(spark, rows))).where(F.col("Cliente_ID") == "CLI-1")
     assert dims.first()["Telefono"] == "0200"
+
+
+def test_only_lines_with_shared_ids_are_compared(spark, monkeypatch):
+    """Lines whose id no other row has skip the merge; the fact is the same as from merging all rows."""
+    headers, lines = _history(spark)
+    more = [("D1-0", "O2", "ELE-0000003", "cavo", Decimal("1"), Decimal("1.2000"), Decimal("1.20")),
+            (None, "O3", "UTE-0000004", "pinza", Decimal("1"), Decimal("1.0000"), Decimal("1.00")),
+            (None, "O1", None, None, None, None, None)]
+    lines = lines.unionByName(spark.createDataFrame(more, schemas.LINE_SCHEMA))
+    masters = unique_customers(customers(spark)), unique_products(products(spark))
+    unique = warehouse.unique_headers(headers)
+    docs = warehouse.fact_from_documents(warehouse.accepted_orders(*_silver(spark)), *masters)
+    every = warehouse.fact_from_history(warehouse.enrich_history(lines, unique, *masters))
+    expected = sorted(map(repr, warehouse.fact_orders(docs, every).collect()))
+    merge, compared = warehouse.fact_orders, []
+
+    def recorded(doc_fact, history_fact):
+        compared.extend(r["Riga_ID"] for r in history_fact.collect())
+        return merge(doc_fact, history_fact)
+
+    monkeypatch.setattr(warehouse, "fact_orders", recorded)
+    assert sorted(map(repr, warehouse.fact_of_lines(docs, lines, unique, *masters).collect())) == expected
+    assert sorted(compared, key=str) == ["D1-0", "L1", "L1", None, None, None]
