@@ -84,6 +84,17 @@ def test_read_document_files_glob(spark, scratch):
     assert rows["D2"]["n_bytes"] == len("dùe".encode("utf-8"))
 
 
+def test_document_file_list_has_no_block_locations(spark, scratch):
+    os.makedirs(f"{scratch}/D1")
+    with open(f"{scratch}/D1/a.pdf", "w") as file:
+        file.write("x")
+    setting = spark.conf.get(documents.NO_LOCATIONS)
+    read = documents.read_document_files(spark, scratch)
+    relation = read._jdf.queryExecution().analyzed().collectLeaves().head().relation()
+    assert "Located" not in relation.location().allFiles().head().getClass().getSimpleName()
+    assert spark.conf.get(documents.NO_LOCATIONS) == setting
+
+
 def test_service_csv_keeps_any_double(spark, scratch):
     values = [1 / 3, 0.1 + 0.2, 1e-30, -2.5e-7, 1.7976931348623157e308, 12345678901.25, 1e22, 100.0, 0.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, v double")
